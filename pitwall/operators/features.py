@@ -12,7 +12,6 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitwall.operators.stints import first_known, last_known
 
@@ -82,18 +81,21 @@ class FeatureSchema:
 
 
 def fit_feature_schema(stints: DataFrame, n_top: int = DEFAULT_TOP_DRIVERS) -> FeatureSchema:
-    """Fit scaling statistics and vocabularies on all stints, in two small jobs."""
+    """Fit scaling statistics and vocabularies on all stints, in two small jobs.
+
+    Only bounded values come back: three statistics, at most ``MAX_VOCABULARY``
+    compounds, the count of distinct drivers and the top ``n_top`` ids.
+    """
     stats = stints.agg(
         F.max("stint_length").alias("max_len"), F.min("year").alias("min_year"),
-        F.max("year").alias("max_year"),
+        F.max("year").alias("max_year"), F.count_distinct("driver_id").alias("drivers"),
         F.slice(F.array_sort(F.collect_set("compound")), 1, MAX_VOCABULARY + 1).alias("compounds"),
     ).first()
     compounds = list(stats["compounds"] or [])
     if len(compounds) > MAX_VOCABULARY:
         raise ValueError(f"more than {MAX_VOCABULARY} distinct compounds; refusing to build that many features")
-    frequency = driver_frequency(stints)
-    top = [int(r["driver_id"]) for r in top_drivers(frequency, n_top).select("driver_id").collect()]
-    has_other = frequency.join(F.broadcast(_ids_frame(stints.sparkSession, top)), "driver_id", "left_anti").limit(1).count() > 0
+    top = [int(r["driver_id"]) for r in top_drivers(driver_frequency(stints), n_top).select("driver_id").collect()]
+    has_other = stats["drivers"] > len(top)
     driver_values = sorted([str(d) for d in top] + ([OTHER_DRIVER] if has_other else []))
     return FeatureSchema(
         max_stint_length=stats["max_len"], min_year=stats["min_year"], max_year=stats["max_year"],
@@ -101,11 +103,6 @@ def fit_feature_schema(stints: DataFrame, n_top: int = DEFAULT_TOP_DRIVERS) -> F
     )
 
 
-def _ids_frame(spark: SparkSession, ids: list[int]) -> DataFrame:
-    schema = T.StructType([T.StructField("driver_id", T.LongType())])
-    return spark.createDataFrame([(i,) for i in ids], schema)
-
-
 def stint_features(stints: DataFrame, schema: FeatureSchema) -> DataFrame:
     """Stint-level features: lap time, scaled length, position change, bucketed driver, scaled year.
 

@@ -14,6 +14,7 @@ from pitwall.operators import features as feat
 from pitwall.operators import laps as lap_ops
 from pitwall.operators import stints as stint_ops
 from pitwall.operators.calendar import race_calendar
+from pitwall.session import shared_root
 from pitwall.sources.tables import RaceTables
 
 
@@ -46,13 +47,20 @@ class RaceData:
     def runs(self) -> DataFrame:
         return stint_ops.compound_runs(self.clean_laps)
 
+    @cached_property
+    def fitted_stints(self) -> DataFrame:
+        """The stints written once to the shared checkpoint folder: fitting reads them
+        several times, and the write cuts the lineage back to the lap shuffle."""
+        shared_root(self.spark)
+        return self.stints.checkpoint(eager=True)
+
     @cached_property
     def feature_schema(self) -> feat.FeatureSchema:
-        return feat.fit_feature_schema(self.stints, self.n_top_drivers)
+        return feat.fit_feature_schema(self.fitted_stints, self.n_top_drivers)
 
     @cached_property
     def stint_features(self) -> DataFrame:
-        return feat.stint_features(self.stints, self.feature_schema)
+        return feat.stint_features(self.fitted_stints, self.feature_schema)
 
     def training_frame(self, drop_unlabelled: bool = False) -> DataFrame:
         return feat.training_frame(self.stint_features, self.feature_schema, drop_unlabelled)
