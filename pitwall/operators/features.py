@@ -108,22 +108,46 @@ def stint_features(stints: DataFrame, schema: FeatureSchema) -> DataFrame:
 
     Keeps the stint columns needed by the race-level rollups.
     """
-    top = [int(i) for i in schema.top_driver_ids]
-    encoded = F.when(F.col("driver_id").isin(top), F.col("driver_id").cast("string")) if top else F.lit(None)
     return stints.select(
-        "event_id", "driver_id", "compound", "year", "round", "stint_length",
-        "start_position", "end_position",
+        "event_id", "driver_id", "compound", compound_rank(schema).alias("compound_rank"),
+        "year", "round", "stint_length", "start_position", "end_position",
         F.col("avg_lap_time").alias("stint_avg_lap_time_seconds"),
         F.try_divide(F.col("stint_length").cast("double"), F.lit(schema.max_stint_length).cast("double"))
         .alias("stint_length_normalized"),
         (F.col("end_position") - F.col("start_position")).alias("position_change"),
-        F.coalesce(encoded, F.lit(OTHER_DRIVER)).alias("driver_encoded"),
+        driver_code_text(schema).alias("driver_encoded"),
         F.try_divide((F.col("year") - F.lit(schema.min_year)).cast("double"),
                      F.lit(schema.max_year).cast("double") - F.lit(schema.min_year).cast("double"))
         .alias("year_normalized"),
     )
 
 
+def compound_rank(schema: FeatureSchema) -> F.Column:
+    """1-based place of the stint's compound in the sorted vocabulary (binary text order).
+
+    Ordering stints by this integer instead of the text keeps the per-race
+    rollups in fixed-width hash aggregation.
+    """
+    if not schema.compounds:
+        return F.lit(0)
+    return F.array_position(F.array(*[F.lit(c) for c in schema.compounds]), F.col("compound")).cast("int")
+
+
+def _is_top(schema: FeatureSchema) -> F.Column:
+    top = [int(i) for i in schema.top_driver_ids]
+    return F.col("driver_id").isin(top) if top else F.lit(False)
+
+
+def driver_code_text(schema: FeatureSchema) -> F.Column:
+    """The bucketed driver: its id as text for top drivers, else OTHER."""
+    return F.when(_is_top(schema), F.col("driver_id").cast("string")).otherwise(F.lit(OTHER_DRIVER))
+
+
+def driver_code_number(schema: FeatureSchema) -> F.Column:
+    """The bucketed driver as a number: the id for top drivers, else 0."""
+    return F.when(_is_top(schema), F.col("driver_id").cast("double")).otherwise(F.lit(0.0))
+
+
 def fitted_vocabulary(spark: SparkSession, schema: FeatureSchema) -> DataFrame:
     """The fitted category lists with 1-based ordinals in binary text order."""
     rows = [("compound", v, i + 1) for i, v in enumerate(schema.compounds)]
@@ -140,7 +164,7 @@ def feature_order(spark: SparkSession, schema: FeatureSchema) -> DataFrame:
 def race_results(features: DataFrame) -> DataFrame:
     """Per race and driver: last known position in compound order (the label), laps, position change."""
     return (features.groupBy("event_id", "driver_id")
-            .agg(last_known("end_position", "compound").alias("end_position"),
+            .agg(last_known("end_position", "compound_rank").alias("end_position"),
                  F.sum("stint_length").alias("total_laps"),
                  F.coalesce(F.sum("position_change"), F.lit(0.0)).alias("total_position_change")))
 
@@ -150,7 +174,7 @@ def race_features(features: DataFrame) -> DataFrame:
     return (features.groupBy("event_id", "driver_id")
             .agg(F.avg("stint_avg_lap_time_seconds").alias("stint_avg_lap_time_seconds"),
                  F.sum("stint_length_normalized").alias("stint_length_normalized"),
-                 first_known("start_position", "compound").alias("start_position"),
+                 first_known("start_position", "compound_rank").alias("start_position"),
                  F.max("year_normalized").alias("year_normalized")))
 
 
@@ -168,12 +192,12 @@ def compound_usage(features: DataFrame, schema: FeatureSchema) -> DataFrame:
             .select("event_id", "driver_id", F.inline("_usage")))
 
 
-def driver_flags(features: DataFrame) -> DataFrame:
+def driver_flags(features: DataFrame, schema: FeatureSchema) -> DataFrame:
     """Per race and driver: the bucketed driver flag name and the numeric driver code."""
-    code = F.max("driver_encoded")
-    return (features.groupBy("event_id", "driver_id")
-            .agg(F.concat(F.lit("driver_"), code).alias("flag"),
-                 F.coalesce(code.try_cast("double"), F.lit(0.0)).alias("driver_encoded")))
+    return (features.select("event_id", "driver_id").distinct()
+            .select("event_id", "driver_id",
+                    F.concat(F.lit("driver_"), driver_code_text(schema)).alias("flag"),
+                    driver_code_number(schema).alias("driver_encoded")))
 
 
 def training_frame(features: DataFrame, schema: FeatureSchema, drop_unlabelled: bool = False) -> DataFrame:
@@ -184,20 +208,20 @@ def training_frame(features: DataFrame, schema: FeatureSchema, drop_unlabelled:
     becomes 0, the label included, unless ``drop_unlabelled`` removes rows
     without a known label.
     """
-    code = F.max("driver_encoded")
-    flags = [F.when(code == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)).alias(name)
-             for v, name in zip(schema.driver_values, schema.driver_features)]
     wide = features.groupBy("event_id", "driver_id").agg(
         F.max("year").alias("year"), F.max("round").alias("round"),
         F.avg("stint_avg_lap_time_seconds").alias("stint_avg_lap_time_seconds"),
         F.sum("stint_length_normalized").alias("stint_length_normalized"),
-        first_known("start_position", "compound").alias("start_position"),
+        first_known("start_position", "compound_rank").alias("start_position"),
         F.max("year_normalized").alias("year_normalized"),
         *_compound_counts(schema),
-        F.coalesce(code.try_cast("double"), F.lit(0.0)).alias(DRIVER_CODE_FEATURE),
-        *flags,
-        last_known("end_position", "compound").alias(LABEL),
+        last_known("end_position", "compound_rank").alias(LABEL),
     )
+    code = driver_code_text(schema)
+    wide = wide.select(
+        "*", driver_code_number(schema).alias(DRIVER_CODE_FEATURE),
+        *[F.when(code == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)).alias(name)
+          for v, name in zip(schema.driver_values, schema.driver_features)])
     if drop_unlabelled:
         wide = wide.where(F.col(LABEL).isNotNull())
     numeric = NUMERIC_FEATURES + [LABEL]

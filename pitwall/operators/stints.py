@@ -67,9 +67,8 @@ def compound_runs(clean_laps: DataFrame) -> DataFrame:
                .withColumn("_change", F.when(
                    F.lag("compound").over(by_lap).eqNullSafe(F.col("compound")), 0).otherwise(1))
                .withColumn("run", F.sum("_change").over(by_lap).cast("int")))
-    return (changes.groupBy("event_id", "driver_id", "run")
-            .agg(F.max("compound").alias("compound"),
-                 *_lap_aggregates("start_lap", "end_lap", "laps", "avg_lap_time",
+    return (changes.groupBy("event_id", "driver_id", "run", "compound")
+            .agg(*_lap_aggregates("start_lap", "end_lap", "laps", "avg_lap_time",
                                   "start_position", "end_position"))
             .select("event_id", "driver_id", "run", "compound", "start_lap", "end_lap", "laps",
                     "avg_lap_time", "start_position", "end_position"))

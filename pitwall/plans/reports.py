@@ -176,7 +176,8 @@ def compound_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_flags(spark: SparkSession, root: str) -> DataFrame:
-    return feat.driver_flags(RaceData(spark, root).stint_features)
+    data = RaceData(spark, root)
+    return feat.driver_flags(data.stint_features, data.feature_schema)
 
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:

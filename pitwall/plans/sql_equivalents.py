@@ -14,7 +14,7 @@ statistics alone would miss them.
 from __future__ import annotations
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
@@ -153,19 +153,19 @@ manual_stints AS (
          arg_max(position, lap_number) FILTER (WHERE position IS NOT NULL) AS end_position
   FROM manual_laps WHERE compound IS NOT NULL GROUP BY event_id, driver_id, compound)"""
 
-_LAPS = _with(RACES, RACE_LAPS_CTE)
-_STINTS = _with(RACES, RACE_LAPS_CTE, STINTS_CTE)
-_RUNS = _with(RACES, RACE_LAPS_CTE, RUNS_CTE)
-_FEATURES = _with(RACES, RACE_LAPS_CTE, STINTS_CTE, FEATURES_CTE)
-_SHEETS = _with(RACES, SHEET_CHECKS_CTE)
+_LAPS = with_ctes(RACES, RACE_LAPS_CTE)
+_STINTS = with_ctes(RACES, RACE_LAPS_CTE, STINTS_CTE)
+_RUNS = with_ctes(RACES, RACE_LAPS_CTE, RUNS_CTE)
+_FEATURES = with_ctes(RACES, RACE_LAPS_CTE, STINTS_CTE, FEATURES_CTE)
+_SHEETS = with_ctes(RACES, SHEET_CHECKS_CTE)
 
-RACE_CALENDAR = _with(RACES) + "SELECT * FROM races"
+RACE_CALENDAR = with_ctes(RACES) + "SELECT * FROM races"
 
 CALENDAR_EXCLUSIONS = """SELECT event_id, event_format,
        CASE WHEN round IS NULL THEN 'no_round' ELSE 'format' END AS reason
 FROM calendar WHERE NOT (event_format = 'conventional' AND round IS NOT NULL)"""
 
-PENDING_RACES_NONE_STORED = _with(RACES) + "SELECT event_id, race_key FROM races"
+PENDING_RACES_NONE_STORED = with_ctes(RACES) + "SELECT event_id, race_key FROM races"
 
 RACE_LAPS = _LAPS + "SELECT * FROM race_laps"
 
@@ -246,7 +246,7 @@ SELECT d.driver_id, d.driver_code,
        coalesce(races, 0) AS races, coalesce(series, 0) AS series, first_year, last_year
 FROM drivers d LEFT JOIN per_driver USING (driver_id)"""
 
-NON_ENTRANT_LAPS = _with(RACES) + """SELECT event_id, driver_id, count(*) AS rows FROM laps l
+NON_ENTRANT_LAPS = with_ctes(RACES) + """SELECT event_id, driver_id, count(*) AS rows FROM laps l
 WHERE session = 'R' AND event_id IN (SELECT event_id FROM races)
   AND NOT EXISTS (SELECT 1 FROM entrants e
                   WHERE e.session = 'R' AND e.event_id = l.event_id AND e.driver_id = l.driver_id)
@@ -259,7 +259,7 @@ WHERE e.session = 'R' AND e.event_id IN (SELECT event_id FROM races)
   AND NOT EXISTS (SELECT 1 FROM race_laps r WHERE r.event_id = e.event_id AND r.driver_id = e.driver_id)
 GROUP BY e.event_id, e.driver_id"""
 
-LATE_LAP_CORRECTIONS_ONE_DAY = _with(RACES) + """, rows AS (
+LATE_LAP_CORRECTIONS_ONE_DAY = with_ctes(RACES) + """, rows AS (
   SELECT l.*, l.recorded_at > c.event_date + INTERVAL 1 DAY AS late
   FROM laps l JOIN calendar c USING (event_id)
   WHERE l.session = 'R' AND l.event_id IN (SELECT event_id FROM races))
@@ -360,15 +360,15 @@ QUARANTINE_RACES = _SHEETS + "SELECT * FROM quarantine"
 
 MANUAL_STINTS = _SHEETS + "SELECT * FROM manual_stints"
 
-COMBINED_STINTS = _with(RACES, RACE_LAPS_CTE, STINTS_CTE, SHEET_CHECKS_CTE) + """SELECT *, 'feed' AS source FROM stint_summary
+COMBINED_STINTS = with_ctes(RACES, RACE_LAPS_CTE, STINTS_CTE, SHEET_CHECKS_CTE) + """SELECT *, 'feed' AS source FROM stint_summary
 UNION ALL
 SELECT m.event_id, c.year, c.round, c.event_name, m.driver_id, m.compound, m.stint_start_lap, m.stint_end_lap,
        m.stint_length, m.avg_lap_time, m.start_position, m.end_position, 'manual'
 FROM manual_stints m LEFT JOIN calendar c USING (event_id)"""
 
-LATEST_ENTRY_LISTS_NO_DEFAULT = _with(LATEST_LISTS_CTE) + "SELECT * FROM latest_lists"
+LATEST_ENTRY_LISTS_NO_DEFAULT = with_ctes(LATEST_LISTS_CTE) + "SELECT * FROM latest_lists"
 
-GRID_POSITIONS_NO_DEFAULT = _with(LATEST_LISTS_CTE) + """SELECT event_id, unnest(drivers) AS driver_id,
+GRID_POSITIONS_NO_DEFAULT = with_ctes(LATEST_LISTS_CTE) + """SELECT event_id, unnest(drivers) AS driver_id,
        CAST(generate_subscripts(drivers, 1) AS INTEGER) AS start_position
 FROM latest_lists"""
 
