@@ -39,15 +39,15 @@ def race_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame,
               with_all_columns: bool = False) -> DataFrame:
     """One clean row per (event_id, driver_id, lap_number) of entered drivers in ingested races.
 
-    The rows are hash-partitioned by (event_id, driver_id): choosing the lap
-    version, grouping stints and ordering compound runs all reuse that one
-    shuffle of the lap table.
+    The version of each lap is a top-1 per lap key, which Spark runs as a
+    partial limit inside each map task and a final one after the shuffle:
+    copies of one lap collapse before they are shuffled, however many there
+    are, and the shuffle spreads a busy (event, driver) over tasks by lap.
     """
     candidates = (race_session_laps(laps, calendar)
                   .withColumn("lap_number", nan_to_null(F.col("lap_number")))
                   .withColumn("position", nan_to_null(F.col("position")))
                   .where(F.col("lap_number").isNotNull())
-                  .repartition("event_id", "driver_id")
                   .join(entered_race_drivers(entrants), ["event_id", "driver_id"], "left_semi"))
     order = [F.col("recorded_at").desc(), F.col("lap_time_ms").desc_nulls_last(),
              F.col("position").desc_nulls_last()]

@@ -99,8 +99,9 @@ def driver_compound_share(stints: DataFrame) -> DataFrame:
 def race_overview(clean_laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per race: drivers, laps, compounds used, fastest and mean lap time.
 
-    Aggregated per driver first, which the clean laps are partitioned for,
-    then per race; this avoids one expanded pass per distinct count.
+    Aggregated per driver first, then per race; the two levels replace one
+    expanded pass per distinct count and keep a large race from meeting in one
+    group before it is combined.
     """
     per_driver = (clean_laps.groupBy("event_id", "driver_id")
                   .agg(F.count(F.lit(1)).alias("laps"), F.collect_set("compound").alias("compounds"),

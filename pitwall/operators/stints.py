@@ -59,8 +59,8 @@ def compound_runs(clean_laps: DataFrame) -> DataFrame:
 
     Runs follow lap order among laps with a compound; a gap in lap numbers
     does not break a run, a change of compound does. SOFT, HARD, SOFT gives
-    three runs. The window is partitioned by (event_id, driver_id), which the
-    clean laps are already partitioned by.
+    three runs. Run numbering is a running sum over each (event_id, driver_id)
+    in lap order; such a window holds one driver's laps of one race.
     """
     by_lap = Window.partitionBy("event_id", "driver_id").orderBy("lap_number")
     changes = (clean_laps.where(F.col("compound").isNotNull())
@@ -91,8 +91,8 @@ def pit_stop_summary(clean_laps: DataFrame) -> DataFrame:
 
     A compound run starts at each lap whose compound differs from the last
     known compound before it; laps without a compound neither start nor
-    break a run. The window reuses the (event_id, driver_id) partitioning of
-    the clean laps, so no join back to the runs is needed.
+    break a run. Counting run starts in the same window pass as the lap counts
+    avoids a join back to the runs.
     """
     earlier = (Window.partitionBy("event_id", "driver_id").orderBy("lap_number")
                .rowsBetween(Window.unboundedPreceding, -1))
