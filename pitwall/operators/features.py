@@ -81,7 +81,7 @@ class FeatureSchema:
 
 
 def fit_feature_schema(stints: DataFrame, n_top: int = DEFAULT_TOP_DRIVERS) -> FeatureSchema:
-    """Fit scaling statistics and vocabularies on all stints, in two small jobs.
+    """Fit scaling statistics and vocabularies on all stints, in three small jobs.
 
     Only bounded values come back: three statistics, at most ``MAX_VOCABULARY``
     compounds, the count of distinct drivers and the top ``n_top`` ids.
@@ -89,9 +89,9 @@ def fit_feature_schema(stints: DataFrame, n_top: int = DEFAULT_TOP_DRIVERS) -> F
     stats = stints.agg(
         F.max("stint_length").alias("max_len"), F.min("year").alias("min_year"),
         F.max("year").alias("max_year"), F.count_distinct("driver_id").alias("drivers"),
-        F.slice(F.array_sort(F.collect_set("compound")), 1, MAX_VOCABULARY + 1).alias("compounds"),
     ).first()
-    compounds = list(stats["compounds"] or [])
+    compounds = [r["compound"] for r in stints.select("compound").distinct().orderBy("compound")
+                 .limit(MAX_VOCABULARY + 1).collect()]
     if len(compounds) > MAX_VOCABULARY:
         raise ValueError(f"more than {MAX_VOCABULARY} distinct compounds; refusing to build that many features")
     top = [int(r["driver_id"]) for r in top_drivers(driver_frequency(stints), n_top).select("driver_id").collect()]

@@ -99,24 +99,23 @@ def driver_compound_share(stints: DataFrame) -> DataFrame:
 def race_overview(clean_laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per race: drivers, laps, compounds used, fastest and mean lap time.
 
-    Aggregated per driver first, then per race; the two levels replace one
-    expanded pass per distinct count and keep a large race from meeting in one
-    group before it is combined.
+    Aggregated per driver first, then per race, and compounds through their
+    distinct (race, compound) pairs: every level combines before it shuffles,
+    and no level gathers a race's rows into one list.
     """
     per_driver = (clean_laps.groupBy("event_id", "driver_id")
-                  .agg(F.count(F.lit(1)).alias("laps"), F.collect_set("compound").alias("compounds"),
-                       F.min("lap_time_ms").alias("fastest"), F.sum("lap_time_ms").alias("time_sum"),
-                       F.count("lap_time_ms").alias("timed")))
+                  .agg(F.count(F.lit(1)).alias("laps"), F.min("lap_time_ms").alias("fastest"),
+                       F.sum("lap_time_ms").alias("time_sum"), F.count("lap_time_ms").alias("timed")))
     per_race = (per_driver.groupBy("event_id")
                 .agg(F.count(F.lit(1)).alias("drivers"), F.sum("laps").alias("laps"),
-                     F.size(F.array_distinct(F.flatten(F.collect_list("compounds")))).cast("bigint")
-                     .alias("compounds"),
                      F.min("fastest").alias("fastest_lap_ms"),
                      duration_seconds(F.try_divide(F.sum("time_sum").cast("double"), F.sum("timed")))
                      .alias("mean_lap_time")))
-    return (per_race.join(_series_year(calendar), "event_id")
-            .select("event_id", "series", "year", "drivers", "laps", "compounds", "fastest_lap_ms",
-                    "mean_lap_time"))
+    compounds = (clean_laps.where(F.col("compound").isNotNull()).select("event_id", "compound").distinct()
+                 .groupBy("event_id").agg(F.count(F.lit(1)).alias("compounds")))
+    return (per_race.join(compounds, "event_id", "left").join(_series_year(calendar), "event_id")
+            .select("event_id", "series", "year", "drivers", "laps",
+                    F.coalesce("compounds", F.lit(0)).alias("compounds"), "fastest_lap_ms", "mean_lap_time"))
 
 
 @F.pandas_udf(T.StringType())
