@@ -35,8 +35,7 @@ def entered_race_drivers(entrants: DataFrame) -> DataFrame:
             .select("event_id", "driver_id").distinct())
 
 
-def race_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame,
-              with_all_columns: bool = False) -> DataFrame:
+def race_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame) -> DataFrame:
     """One clean row per (event_id, driver_id, lap_number) of entered drivers in ingested races.
 
     The version of each lap is a top-1 per lap key, which Spark runs as a
@@ -53,10 +52,10 @@ def race_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame,
              F.col("position").desc_nulls_last()]
     order += [F.col(c).desc_nulls_last() for c in _VERSION_TIE_BREAK]
     version = Window.partitionBy("event_id", "driver_id", "lap_number").orderBy(*order)
-    latest = (candidates.withColumn("_version", F.row_number().over(version))
-              .where(F.col("_version") == 1).drop("_version")
-              .withColumn("lap_number", F.col("lap_number").cast("int")))
-    return latest if with_all_columns else latest.select(*RACE_LAP_COLUMNS)
+    return (candidates.withColumn("_version", F.row_number().over(version))
+            .where(F.col("_version") == 1)
+            .withColumn("lap_number", F.col("lap_number").cast("int"))
+            .select(*RACE_LAP_COLUMNS))
 
 
 def non_entrant_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame) -> DataFrame:
