@@ -23,6 +23,11 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def coerce_numeric(c: Column) -> Column:
+    """A value read as a number; text that does not parse, NaN and null all become 0."""
+    return F.coalesce(nan_to_null(c.try_cast("double")), F.lit(0.0))
+
+
 def duration_seconds(c: Column, unit: str = "ms") -> Column:
     """Lap time in fractional seconds; missing stays missing.
 

@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.columns import coerce_numeric
 from pitwall.operators.stints import first_known, last_known
 
 # The model's numeric features, in trained order, before the one-hot families.
@@ -144,8 +145,8 @@ def driver_code_text(schema: FeatureSchema) -> F.Column:
 
 
 def driver_code_number(schema: FeatureSchema) -> F.Column:
-    """The bucketed driver as a number: the id for top drivers, else 0."""
-    return F.when(_is_top(schema), F.col("driver_id").cast("double")).otherwise(F.lit(0.0))
+    """The bucketed driver read as a number: the id for top drivers, 0 for OTHER."""
+    return coerce_numeric(driver_code_text(schema))
 
 
 def fitted_vocabulary(spark: SparkSession, schema: FeatureSchema) -> DataFrame:
