@@ -36,22 +36,30 @@ def build_session(master: str = "local[*]", app_name: str = "pitwall",
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints of this session.
 
     Read from ``spark.checkpoint.dir``. A local session without the setting
-    gets a fresh folder, which is then also used for ``checkpoint()``.
+    gets a fresh folder of its own, also used for ``checkpoint()``; a cluster
+    session without it is an error, because a machine-local folder would not
+    survive the loss of an executor.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getConf().get(CHECKPOINT_DIR_KEY, None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(configured)
         return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a shared folder for this cluster")
-    folder = tempfile.mkdtemp(prefix="pitwall-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    app = context.applicationId
+    if app not in _LOCAL_ROOTS:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a shared folder for this cluster")
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="pitwall-")
+        context.setCheckpointDir(_LOCAL_ROOTS[app])
+    return _LOCAL_ROOTS[app]
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
