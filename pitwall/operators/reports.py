@@ -151,7 +151,11 @@ def record_counts(stints: DataFrame) -> DataFrame:
 
     The total row is always present, with 0 when there are no stints.
     """
-    per_race = stints.groupBy("year", "event_id").agg(F.count(F.lit(1)).alias("stints"))
+    return roll_up_counts(stints.groupBy("year", "event_id").agg(F.count(F.lit(1)).alias("stints")))
+
+
+def roll_up_counts(per_race: DataFrame) -> DataFrame:
+    """Race rows (year, event_id, stints) rolled up to seasons and a total, one level per row."""
     per_season = per_race.groupBy("year").agg(F.sum("stints").alias("stints"))
     total = per_race.agg(F.coalesce(F.sum("stints"), F.lit(0)).cast("bigint").alias("stints"))
     return (per_race.select(F.lit("race").alias("level"), "year", "event_id", "stints")

@@ -50,10 +50,19 @@ def ingest(spark: SparkSession, root: str, store_path: str,
     laps = t.laps.join(pending, "event_id", "left_semi")
     stints = st.stint_summary(lap_ops.race_laps(laps, calendar, t.entrants), calendar)
     written = store.write_races(stints)
-    store.write_audit(rep.record_counts(store.read()))
+    write_audit(store, calendar)
     return IngestReport(store, written)
 
 
+def write_audit(store: StintStore, calendar: DataFrame) -> None:
+    """Record stored rows per race, season and in total, from the commit log: one row per
+    race is read, not the stored stints."""
+    per_race = (store.current_versions().where(F.col("rows") > 0)
+                .join(calendar.select("event_id", "year"), "event_id")
+                .select("year", "event_id", F.col("rows").alias("stints")))
+    store.write_audit(rep.roll_up_counts(per_race))
+
+
 def ingest_stints(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Whole ingest job into a store (a fresh one when not given); returns the stored stints."""
     report = ingest(spark, root, store_path or new_work_dir(spark, "stint-store"))
@@ -87,7 +96,7 @@ def refresh_corrected_races(spark: SparkSession, root: str, store_path: str, sin
     laps = t.laps.join(touched, "event_id", "left_semi")
     stints = st.stint_summary(lap_ops.race_laps(laps, t.calendar, t.entrants), t.calendar)
     store.write_races(stints, replace=touched)
-    store.write_audit(rep.record_counts(store.read()))
+    write_audit(store, t.calendar)
     marked = touched.withColumn("refreshed", F.lit(True))
     return (store.read().join(marked, "event_id", "left")
             .select(*[c for c in STINT_COLUMNS if c not in ("year", "round", "event_name")],
