@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import result_tier, seeded_bucket, seeded_normal_pair
+from pitwall.sources import versions
 from pitwall.operators.features import (DRIVER_CODE_FEATURE, LABEL, NUMERIC_FEATURES, OTHER_DRIVER,
                                         FeatureSchema)
 
@@ -129,22 +130,28 @@ def holdout_race_ranking(scored: DataFrame) -> DataFrame:
 
 
 def save_model(model: PositionModel, path: str) -> None:
-    """Save the pipeline and the fitted feature schema under ``path``, replacing an earlier save."""
+    """Save the pipeline and the fitted feature schema as the newest model under ``path``.
+
+    Each save is a new version folder; the newest logged save is the one
+    that loads, and nothing earlier is deleted.
+    """
     spark = SparkSession.getActiveSession()
-    model.pipeline.write().overwrite().save(os.path.join(path, "pipeline"))
+    version = versions.new_version_id()
+    folder = versions.version_folder(path, version)
+    model.pipeline.write().save(os.path.join(folder, "pipeline"))
     (spark.createDataFrame([(model.schema.to_json(),)], "feature_schema string")
-     .coalesce(1).write.mode("overwrite").json(os.path.join(path, "feature_schema")))
+     .coalesce(1).write.json(os.path.join(folder, "feature_schema")))
+    versions.log_version(spark, path, version)
 
 
 def load_model(spark: SparkSession, path: str) -> PositionModel:
-    """Load a saved model; a location without one is an error telling to train first."""
-    try:
-        pipeline = PipelineModel.load(os.path.join(path, "pipeline"))
-        text = spark.read.schema("feature_schema string").json(os.path.join(path, "feature_schema")).first()
-    except Exception as err:
-        raise FileNotFoundError(f"no saved model at {path}: train the position model first") from err
-    if text is None:
+    """Load the newest saved model; a location without one is an error telling to train first."""
+    version = versions.current_version(spark, path)
+    if version is None:
         raise FileNotFoundError(f"no saved model at {path}: train the position model first")
+    folder = versions.version_folder(path, version)
+    pipeline = PipelineModel.load(os.path.join(folder, "pipeline"))
+    text = spark.read.schema("feature_schema string").json(os.path.join(folder, "feature_schema")).first()
     return PositionModel(pipeline, FeatureSchema.from_json(text[0]))
 
 

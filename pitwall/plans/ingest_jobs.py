@@ -22,6 +22,7 @@ from pitwall.operators import reports as rep
 from pitwall.operators import stints as st
 from pitwall.schemas import STINT_COLUMNS
 from pitwall.session import new_work_dir
+from pitwall.sources import versions
 from pitwall.sources.stint_store import StintStore
 from pitwall.sources.tables import RaceTables
 
@@ -112,8 +113,7 @@ def ingest_manual_sheets(spark: SparkSession, root: str, store_path: str | None
     t = RaceTables(spark, root)
     path = store_path or new_work_dir(spark, "manual-store")
     store = StintStore(spark, path)
-    manual.quarantine_races(t.timing_sheets, t.calendar).write.mode("overwrite").parquet(
-        os.path.join(path, "_quarantine"))
+    versions.write_version(manual.quarantine_races(t.timing_sheets, t.calendar), os.path.join(path, "_quarantine"))
     names = cal.race_calendar(t.calendar).select("event_id", "year", "round", "event_name")
     pending = names.select("event_id").join(store.current_versions().select("event_id"), "event_id", "left_anti")
     stints = (manual.manual_stints(t.timing_sheets, t.calendar).join(pending, "event_id", "left_semi")
