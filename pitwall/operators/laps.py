@@ -66,9 +66,13 @@ def non_entrant_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame)
 
 
 def non_starters(entrants: DataFrame, calendar: DataFrame, clean_laps: DataFrame) -> DataFrame:
-    """Drivers entered in a race that has laps, who set no race lap themselves."""
-    races_with_laps = clean_laps.select("event_id").distinct()
+    """Drivers entered in a race that has laps, who set no race lap themselves.
+
+    Races with laps are derived from the drivers with laps, so the clean laps
+    are computed once.
+    """
     drivers_with_laps = clean_laps.select("event_id", "driver_id").distinct()
+    races_with_laps = drivers_with_laps.select("event_id").distinct()
     entered = (entrants.where(F.col("session") == RACE_SESSION)
                .join(race_calendar(calendar).select("event_id"), "event_id", "left_semi")
                .join(races_with_laps, "event_id", "left_semi")
