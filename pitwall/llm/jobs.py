@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.llm import url_filter, warc
+from pitwall.llm import quality_rules, url_filter, warc
 from pitwall.llm.tables import read
 from pitwall.session import new_work_dir
 
@@ -22,6 +22,11 @@ URL_RULES = (
 )
 
 
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are good enough to train on, by language."""
+    return quality_rules.judge_quality(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which crawled pages to keep by their address."""
     return url_filter.judge_urls(read(spark, root, "pages"), URL_RULES)
