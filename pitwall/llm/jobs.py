@@ -7,9 +7,12 @@ digest row per input row (or per piece or neighbour).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.llm import quality_rules, url_filter, warc
+from pitwall.llm import mixing, packing, quality_rules, url_filter, warc
 from pitwall.llm.tables import read
 from pitwall.session import new_work_dir
 
@@ -32,6 +35,19 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return url_filter.judge_urls(read(spark, root, "pages"), URL_RULES)
 
 
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, later sources weighing more."""
+    return mixing.mixed_sizes(read(spark, root, "documents"), mixing.repeating_weights(1, 2, 3))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in the packed training sequences."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return (packing.pack_documents(read(spark, root, "documents"), path)
+            .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                    "offset", "tier", "step_group"))
+
+
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages with repeated payloads stored once, and list the archives' records."""
     folder = new_work_dir(spark, "archives")
