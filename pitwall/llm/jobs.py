@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import mixing, packing, quality_rules, url_filter, warc
+from pitwall.llm import mixing, packing, quality_rules, simhash, url_filter, warc
 from pitwall.llm.tables import read
 from pitwall.session import new_work_dir
 
@@ -40,6 +40,11 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mixed_sizes(read(spark, root, "documents"), mixing.repeating_weights(1, 2, 3))
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return simhash.near_duplicates(read(spark, root, "documents"), shingle_words=3, max_distance=2)
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
