@@ -156,7 +156,8 @@ def mix(docs: DataFrame, weights: Callable[[int], list[float]], seed: int = 7,
               .withColumn("n_words", F.col("to_word") - F.col("from_word"))
               .select("source_rank", "block", "first_word", "from_word", "n_words",
                       *(["row_key"] if "row_key" in docs.columns else [])))
-    return documents, filled.join(shares, ["source_rank", "block"])
+    # Spark cannot tell how many slots a shard makes and would broadcast them all.
+    return documents, filled.join(shares.hint("merge"), ["source_rank", "block"])
 
 
 def mixed_sizes(docs: DataFrame, weights: Callable[[int], list[float]]) -> DataFrame:
