@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import mixing, packing, quality_rules, simhash, url_filter, warc
+from pitwall.llm import mixing, packing, quality_rules, simhash, toxicity, url_filter, warc
 from pitwall.llm.tables import read
 from pitwall.session import new_work_dir
 
@@ -40,6 +40,12 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mixed_sizes(read(spark, root, "documents"), mixing.repeating_weights(1, 2, 3))
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document is; a quarter of the documents, dealt by id, is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return toxicity.score_toxicity(read(spark, root, "documents"), read(spark, root, "labels"), held_out)
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return simhash.near_duplicates(read(spark, root, "documents"), shingle_words=3, max_distance=2)
