@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import mixing, packing, quality_rules, simhash, toxicity, url_filter, warc
+from pitwall.llm import disclosure, mixing, packing, quality_rules, simhash, toxicity, url_filter, warc
 from pitwall.llm.tables import read
 from pitwall.session import new_work_dir
 
@@ -59,6 +59,16 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
                     "offset", "tier", "step_group"))
 
 
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, and the words that reveal it (kind ``term``)."""
+    found = disclosure.find_disclosures(read(spark, root, "documents"))
+    base, terms = disclosure.written(F.col("base")), disclosure.written(F.col("terms"), F.lit("term"))
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in disclosure.KINDS]
+    return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"),
+                        F.concat_ws(",", F.nullif(base, F.lit("")), F.nullif(terms, F.lit(""))).alias("spans"))
+
+
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages with repeated payloads stored once, and list the archives' records."""
     folder = new_work_dir(spark, "archives")
