@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import disclosure, mixing, packing, quality_rules, simhash, toxicity, url_filter, warc
+from pitwall.llm import disclosure, mixing, neighbours, packing, quality_rules, simhash, toxicity, url_filter, warc
 from pitwall.llm.tables import read
 from pitwall.session import new_work_dir
 
@@ -51,6 +51,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(read(spark, root, "documents"), shingle_words=3, max_distance=2)
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
