@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import disclosure, mixing, neighbours, packing, quality_rules, simhash, toxicity, url_filter, warc
+from pitwall.llm import disclosure, mixing, neighbours, packing, quality_rules, repeats, simhash, toxicity, url_filter, warc
 from pitwall.llm.tables import read
 from pitwall.session import new_work_dir
 
@@ -35,6 +35,11 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return url_filter.judge_urls(read(spark, root, "pages"), URL_RULES)
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of the rest."""
+    return repeats.remove_repeats(read(spark, root, "documents"), digest=True)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, later sources weighing more."""
     return mixing.mixed_sizes(read(spark, root, "documents"), mixing.repeating_weights(1, 2, 3))
