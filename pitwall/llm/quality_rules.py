@@ -12,14 +12,16 @@ the number of strata (Bonferroni), so all guarantees hold together.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pitwall.llm.tables import as_bytes, map_arrow, split_words, stored
+from pitwall.llm.tables import split_words, stored
 
 SYMBOLS = b"#*$%&|<>"
 SHOUTING = b"!?"
@@ -71,17 +73,15 @@ def text_statistics(text: bytes | None) -> tuple:
     return (n, chars, n_symbols, n_dup_lines, n_repeated) + signals
 
 
-def document_statistics(docs: DataFrame, stratum: str) -> DataFrame:
-    """One row per document: id, stratum, the counts and the ``signals`` array."""
-    def measure(batch: pa.RecordBatch) -> dict:
-        rows = [text_statistics(text) for text in batch.column("text").to_pylist()]
-        columns = {name: [row[k] for row in rows] for k, name in enumerate(COUNTS)}
-        return {"doc_id": batch.column("doc_id"), "stratum": batch.column("stratum"), **columns,
-                "signals": [row[len(COUNTS):] for row in rows]}
+STATISTICS = pa.struct([(name, pa.int64()) for name in COUNTS] + [("signals", pa.list_(pa.float64()))])
 
-    return map_arrow(docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), as_bytes()), measure,
-                     "doc_id long, stratum string, " + ", ".join(f"{c} long" for c in COUNTS)
-                     + ", signals array<double>")
+
+@F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in COUNTS]
+                          + [T.StructField("signals", T.ArrayType(T.DoubleType()))]))
+def statistics(texts: pa.Array) -> pa.Array:
+    """The counts and ``signals`` of each text."""
+    rows = [text_statistics(text.as_py()) for text in texts]
+    return pa.array([dict(zip(COUNTS, row)) | {"signals": row[len(COUNTS):]} for row in rows], STATISTICS)
 
 
 def fit_junk_score(signals: np.ndarray, junk: np.ndarray, ridge: float = 0.1, steps: int = 50) -> np.ndarray:
@@ -128,55 +128,90 @@ def choose_cutoff(bins: np.ndarray, good: np.ndarray, max_false_rejection: float
     return cutoff
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_false_rejection: float = 0.01,
-                  risk: float = 0.05, fit_rows: int = 20_000) -> DataFrame:
-    """Which documents to keep: one row per row of ``docs`` with its counts and verdict.
+def junk_bin(signals: Column, weights: list[float]) -> Column:
+    """The score of a document, as one of ``SCORE_BINS`` bins; higher is likelier junk."""
+    total = F.lit(weights[-1])
+    for k, weight in enumerate(weights[:-1]):
+        total = total + F.lit(weight) * signals[k]
+    return F.least(F.floor(F.lit(SCORE_BINS) / (1 + F.exp(-total))), F.lit(SCORE_BINS - 1)).cast("int")
+
+
+class QualityRules(NamedTuple):
+    """Weights of the junk score and the cutoff of each stratum (``of_stratum, cutoff``); None if nothing
+    can be learned."""
+    weights: list[float] | None
+    cutoffs: DataFrame | None
+
+    def judge(self, measured: DataFrame) -> DataFrame:
+        """``measured`` (``stratum, stats``) with ``base_failed`` and ``kept``; adds no shuffle."""
+        failed = base_failed(F.col("stats"))
+        rejected = F.lit(False)
+        if self.cutoffs is not None:
+            measured = measured.join(F.broadcast(self.cutoffs), F.col("stratum").eqNullSafe(F.col("of_stratum")), "left")
+            rejected = F.coalesce(junk_bin(F.col("stats.signals"), self.weights) >= F.col("cutoff"), F.lit(False))
+        return measured.withColumns({"base_failed": failed, "kept": ~failed & ~rejected})
+
+
+def base_failed(stats: Column) -> Column:
+    """Too few words, or too many of them in repeated windows."""
+    return (stats["n_words"] < MIN_WORDS) | (100 * stats["n_repeat_words"] > MAX_REPEATED_PERCENT * stats["n_words"])
+
 
-    Takes ``doc_id, text`` and the ``stratum`` column of ``docs`` and
-    ``doc_id, quality`` (1 good, 0 junk) of ``labels``; other columns are
-    ignored. ``base_failed`` marks texts under 50 words or with over half of
-    their words in repeated three-word windows. With probability of at least
-    ``1 - risk``, no stratum loses more than ``max_false_rejection`` of its good
-    documents to the cutoffs. A stratum with too few labelled documents for
-    that proof keeps everything. The score is fitted on at most ``fit_rows``
-    labelled documents (those with the lowest hash of their id); cutoffs use
-    the whole holdout. Null strata form one stratum; null labels are ignored.
+def learn_rules(measured: DataFrame, labels: DataFrame, max_false_rejection: float = 0.01, risk: float = 0.05,
+                fit_rows: int = 20_000) -> QualityRules:
+    """Rules from measured documents (``doc_id, stratum, stats``) and their labels (``doc_id, quality``: 1 good, 0 junk).
+
+    With probability of at least ``1 - risk``, no stratum loses more than
+    ``max_false_rejection`` of its good documents to the cutoffs. A stratum with
+    too few labelled documents for that proof has no cutoff. The score is fitted
+    on at most ``fit_rows`` labelled documents (those with the lowest hash of
+    their id); cutoffs use the whole holdout. Null labels are ignored. Strata
+    are few by design (languages), so their cutoffs fit everywhere.
     """
-    measured = stored(document_statistics(docs, stratum))
-    labelled = (measured.where((F.col("n_words") >= MIN_WORDS) & ~_too_repetitive())
+    labelled = (measured.where(~base_failed(F.col("stats")))
                 .join(labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")),
                       "doc_id")
                 .withColumn("deal", F.xxhash64("doc_id")))
     fit = (labelled.where("deal % 2 = 0").orderBy("deal", "doc_id").limit(fit_rows)
-           .select("signals", "quality").toPandas())
+           .select("stats.signals", "quality").toPandas())
     junk = (fit["quality"] == 0).to_numpy(float)
     if not 0 < junk.sum() < len(junk):
-        return _verdicts(measured.withColumn("rejected", F.lit(False)))
+        return QualityRules(None, None)
     weights = fit_junk_score(np.array(fit["signals"].tolist()), junk).tolist()
-    total = F.lit(weights[-1])
-    for k, weight in enumerate(weights[:-1]):
-        total = total + F.lit(weight) * F.col("signals")[k]
-    score_bin = F.least(F.floor(F.lit(SCORE_BINS) / (1 + F.exp(-total))), F.lit(SCORE_BINS - 1)).cast("int")
-
-    good = (labelled.where("deal % 2 != 0 and quality = 1").withColumn("bin", score_bin)
-            .groupBy("stratum", "bin").agg(F.count("*").alias("good")))
+    good = stored(labelled.where("deal % 2 != 0 and quality = 1")
+                  .withColumn("bin", junk_bin(F.col("stats.signals"), weights))
+                  .groupBy("stratum", "bin").agg(F.count("*").alias("good")))
     n_strata = max(1, good.select("stratum").distinct().count())
 
     def cutoff_of(rows: pd.DataFrame) -> pd.DataFrame:
         cutoff = choose_cutoff(rows["bin"].to_numpy(), rows["good"].to_numpy(), max_false_rejection, risk / n_strata)
-        return pd.DataFrame({"stratum": rows["stratum"][:1], "cutoff": [cutoff]})
+        return pd.DataFrame({"of_stratum": rows["stratum"][:1], "cutoff": [cutoff]})
+
+    return QualityRules(weights, good.groupBy("stratum").applyInPandas(cutoff_of, "of_stratum string, cutoff int"))
 
-    cutoffs = (good.groupBy("stratum").applyInPandas(cutoff_of, "stratum string, cutoff int")
-               .withColumnRenamed("stratum", "of_stratum"))
-    judged = (measured.withColumn("bin", score_bin)
-              .join(cutoffs, F.col("stratum").eqNullSafe(F.col("of_stratum")), "left"))
-    return _verdicts(judged.withColumn("rejected", F.coalesce(F.col("bin") >= F.col("cutoff"), F.lit(False))))
 
+def measure(docs: DataFrame, stratum: str) -> DataFrame:
+    return stored(docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"),
+                              statistics(F.col("text").cast("binary")).alias("stats")))
 
-def _too_repetitive():
-    return 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+
+def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """Which documents to keep: one row per row of ``docs`` with its counts and verdict.
+
+    Takes ``doc_id, text`` and the ``stratum`` column of ``docs``; other columns
+    are ignored. ``base_failed`` marks texts under 50 words or with over half of
+    their words in repeated three-word windows; a null or blank text has no
+    words. ``learn_rules`` says what else is rejected. Null strata form one
+    stratum; repeated rows get equal verdicts.
+    """
+    measured = measure(docs, stratum)
+    judged = learn_rules(measured, labels).judge(measured)
+    return judged.select("doc_id", *[f"stats.{name}" for name in COUNTS], "base_failed", "kept")
 
 
-def _verdicts(judged: DataFrame) -> DataFrame:
-    failed = (F.col("n_words") < MIN_WORDS) | _too_repetitive()
-    return judged.select("doc_id", *COUNTS, failed.alias("base_failed"), (~failed & ~F.col("rejected")).alias("kept"))
+def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps. Texts are measured where they lie, not shuffled."""
+    rules = learn_rules(measure(docs, stratum), labels)
+    measured = docs.select(F.struct("*").alias("doc"), F.col(stratum).cast("string").alias("stratum"),
+                           statistics(F.col("text").cast("binary")).alias("stats"))
+    return rules.judge(measured).where("kept").select("doc.*")
