@@ -188,8 +188,10 @@ def written(spans: Column, kind: Column | None = None) -> Column:
                                                                      s["start"].cast("string"), s["end"].cast("string"))))
 
 
-def redact(text: str, base: list, terms: list) -> str:
+def redact(text, base, terms):
     """Personal data becomes its kind in brackets; revealing words are generalised or removed."""
+    if not base:
+        return text
     cuts = [(s["start"], s["end"], f"[{s['kind'].upper()}]") for s in base]
     cuts += [(t["start"], t["end"], "" if t["disclosure"] >= REMOVE_FROM else "[TERM]") for t in terms]
     parts, done = [], 0
@@ -209,9 +211,8 @@ def sanitise(docs: DataFrame) -> DataFrame:
     suspect = F.coalesce(F.col("text").rlike(MAY_HOLD), F.lit(False))
     found = find_disclosures(docs).where(F.size("base") > 0).dropDuplicates(["row_key"]).drop("doc_id")
     clean = F.udf(redact, "string")
-    text = F.when(F.col("base").isNull(), F.col("doc.text")).otherwise(clean("doc.text", "base", "terms"))
     joined = (docs.where(suspect).select(row_key().alias("row_key"), F.struct("*").alias("doc"))
-              .join(found, "row_key", "left").withColumn("clean_text", text))
+              .join(found, "row_key", "left").withColumn("clean_text", clean("doc.text", "base", "terms")))
     columns = {name: F.col("doc").getField(name) for name in docs.columns} | {"text": F.col("clean_text")}
     if "n_chars" in columns:
         columns["n_chars"] = (F.when(F.col("base").isNull(), columns["n_chars"]).otherwise(F.char_length("clean_text"))
