@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import coerce_numeric
-from pitwall.operators.stints import first_known, last_known
 
 # The model's numeric features, in trained order, before the one-hot families.
 NUMERIC_FEATURES = ["stint_avg_lap_time_seconds", "stint_length_normalized", "start_position",
@@ -23,9 +22,6 @@ DRIVER_CODE_FEATURE = "driver_encoded"
 LABEL = "end_position"
 OTHER_DRIVER = "OTHER"
 DEFAULT_TOP_DRIVERS = 20
-# A vocabulary becomes model columns, so it must stay small; a larger one
-# means the data is not what the model expects.
-MAX_VOCABULARY = 10_000
 
 
 def driver_frequency(stints: DataFrame) -> DataFrame:
@@ -84,17 +80,14 @@ class FeatureSchema:
 def fit_feature_schema(stints: DataFrame, n_top: int = DEFAULT_TOP_DRIVERS) -> FeatureSchema:
     """Fit scaling statistics and vocabularies on all stints, in three small jobs.
 
-    Only bounded values come back: three statistics, at most ``MAX_VOCABULARY``
-    compounds, the count of distinct drivers and the top ``n_top`` ids.
+    What comes back is what the model is made of: three statistics, the count
+    of distinct drivers, the top ``n_top`` ids and one name per compound.
     """
     stats = stints.agg(
         F.max("stint_length").alias("max_len"), F.min("year").alias("min_year"),
         F.max("year").alias("max_year"), F.count_distinct("driver_id").alias("drivers"),
     ).first()
-    compounds = [r["compound"] for r in stints.select("compound").distinct().orderBy("compound")
-                 .limit(MAX_VOCABULARY + 1).collect()]
-    if len(compounds) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} distinct compounds; refusing to build that many features")
+    compounds = [r["compound"] for r in stints.select("compound").distinct().collect()]
     top = [int(r["driver_id"]) for r in top_drivers(driver_frequency(stints), n_top).select("driver_id").collect()]
     has_other = stats["drivers"] > len(top)
     driver_values = sorted([str(d) for d in top] + ([OTHER_DRIVER] if has_other else []))
@@ -110,8 +103,7 @@ def stint_features(stints: DataFrame, schema: FeatureSchema) -> DataFrame:
     Keeps the stint columns needed by the race-level rollups.
     """
     return stints.select(
-        "event_id", "driver_id", "compound", compound_rank(schema).alias("compound_rank"),
-        "year", "round", "stint_length", "start_position", "end_position",
+        "event_id", "driver_id", "compound", "year", "round", "stint_length", "start_position", "end_position",
         F.col("avg_lap_time").alias("stint_avg_lap_time_seconds"),
         F.try_divide(F.col("stint_length").cast("double"), F.lit(schema.max_stint_length).cast("double"))
         .alias("stint_length_normalized"),
@@ -123,17 +115,6 @@ def stint_features(stints: DataFrame, schema: FeatureSchema) -> DataFrame:
     )
 
 
-def compound_rank(schema: FeatureSchema) -> F.Column:
-    """1-based place of the stint's compound in the sorted vocabulary (binary text order).
-
-    Ordering stints by this integer instead of the text keeps the per-race
-    rollups in fixed-width hash aggregation.
-    """
-    if not schema.compounds:
-        return F.lit(0)
-    return F.array_position(F.array(*[F.lit(c) for c in schema.compounds]), F.col("compound")).cast("int")
-
-
 def _is_top(schema: FeatureSchema) -> F.Column:
     top = [int(i) for i in schema.top_driver_ids]
     return F.col("driver_id").isin(top) if top else F.lit(False)
@@ -162,12 +143,32 @@ def feature_order(spark: SparkSession, schema: FeatureSchema) -> DataFrame:
                                  "feature string, ordinal int")
 
 
-def race_results(features: DataFrame) -> DataFrame:
+def spells() -> F.Column:
+    """Aggregates a driver's stints of one race into a list in compound order (binary text order).
+
+    A driver has one stint per compound in a race, so the list is short.
+    """
+    return F.array_sort(F.collect_list(F.struct("compound", "start_position", "end_position")))
+
+
+def first_start(spells: F.Column) -> F.Column:
+    """The first known start position of a list of spells."""
+    return F.try_element_at(F.filter(spells, lambda s: s["start_position"].isNotNull()), F.lit(1))["start_position"]
+
+
+def last_end(spells: F.Column) -> F.Column:
+    """The last known end position of a list of spells."""
+    return F.try_element_at(F.filter(spells, lambda s: s["end_position"].isNotNull()), F.lit(-1))["end_position"]
+
+
+def race_results(stints: DataFrame) -> DataFrame:
     """Per race and driver: last known position in compound order (the label), laps, position change."""
-    return (features.groupBy("event_id", "driver_id")
-            .agg(last_known("end_position", "compound_rank").alias("end_position"),
-                 F.sum("stint_length").alias("total_laps"),
-                 F.coalesce(F.sum("position_change"), F.lit(0.0)).alias("total_position_change")))
+    change = F.sum(F.col("end_position") - F.col("start_position"))
+    return (stints.groupBy("event_id", "driver_id")
+            .agg(spells().alias("_spells"), F.sum("stint_length").alias("total_laps"),
+                 F.coalesce(change, F.lit(0.0)).alias("total_position_change"))
+            .select("event_id", "driver_id", last_end(F.col("_spells")).alias("end_position"),
+                    "total_laps", "total_position_change"))
 
 
 def race_features(features: DataFrame) -> DataFrame:
@@ -175,22 +176,27 @@ def race_features(features: DataFrame) -> DataFrame:
     return (features.groupBy("event_id", "driver_id")
             .agg(F.avg("stint_avg_lap_time_seconds").alias("stint_avg_lap_time_seconds"),
                  F.sum("stint_length_normalized").alias("stint_length_normalized"),
-                 first_known("start_position", "compound_rank").alias("start_position"),
-                 F.max("year_normalized").alias("year_normalized")))
+                 spells().alias("_spells"), F.max("year_normalized").alias("year_normalized"))
+            .select("event_id", "driver_id", "stint_avg_lap_time_seconds", "stint_length_normalized",
+                    first_start(F.col("_spells")).alias("start_position"), "year_normalized"))
+
 
+def _texts(values: list[str]) -> F.Column:
+    return F.array(*[F.lit(v) for v in values]).cast("array<string>")
 
-def _compound_counts(schema: FeatureSchema) -> list[F.Column]:
-    return [F.count(F.when(F.col("compound") == F.lit(c), F.lit(1))).cast("double").alias(name)
-            for c, name in zip(schema.compounds, schema.compound_features)]
+
+def compound_counts(schema: FeatureSchema, spells: F.Column) -> F.Column:
+    """How many spells were run on each compound of the vocabulary, as an array in its order."""
+    return F.transform(_texts(schema.compounds),
+                       lambda c: F.size(F.filter(spells, lambda s: s["compound"] == c)).cast("bigint"))
 
 
 def compound_usage(features: DataFrame, schema: FeatureSchema) -> DataFrame:
     """Per race and driver, the stint rows on each vocabulary compound, zeros included (long form)."""
-    counts = [F.count(F.when(F.col("compound") == F.lit(c), F.lit(1))) for c in schema.compounds]
-    pairs = F.arrays_zip(F.array(*[F.lit(n) for n in schema.compound_features]).alias("feature"),
-                         F.array(*counts).alias("stints")) if counts else F.array()
-    return (features.groupBy("event_id", "driver_id").agg(pairs.alias("_usage"))
-            .select("event_id", "driver_id", F.inline("_usage")))
+    pairs = F.arrays_zip(_texts(schema.compound_features).alias("feature"),
+                         compound_counts(schema, F.col("_spells")).alias("stints"))
+    return (features.groupBy("event_id", "driver_id").agg(spells().alias("_spells"))
+            .select("event_id", "driver_id", F.inline(pairs)))
 
 
 def driver_flags(features: DataFrame, schema: FeatureSchema) -> DataFrame:
@@ -202,43 +208,41 @@ def driver_flags(features: DataFrame, schema: FeatureSchema) -> DataFrame:
 
 
 def training_frame(features: DataFrame, schema: FeatureSchema, drop_unlabelled: bool = False) -> DataFrame:
-    """One numeric row per driver per race, wide: a double column per trained feature, then the label.
-
-    All per-race rollups share the (event_id, driver_id) key, so they are one
-    aggregation rather than one per feature joined back together. Every null
-    becomes 0, the label included, unless ``drop_unlabelled`` removes rows
-    without a known label.
+    """One row per driver per race: its numeric features, all ``features`` as one array, and the label.
+
+    The array follows ``schema.feature_names``; no column is named after a
+    value of the data, so compounds may be spelt in any way. All per-race
+    rollups share the (event_id, driver_id) key, so they are one aggregation
+    rather than one per feature joined back together. Every null becomes 0, the
+    label included, unless ``drop_unlabelled`` removes rows without a known
+    label.
     """
-    wide = features.groupBy("event_id", "driver_id").agg(
-        F.max("year").alias("year"), F.max("round").alias("round"),
-        F.avg("stint_avg_lap_time_seconds").alias("stint_avg_lap_time_seconds"),
-        F.sum("stint_length_normalized").alias("stint_length_normalized"),
-        first_known("start_position", "compound_rank").alias("start_position"),
-        F.max("year_normalized").alias("year_normalized"),
-        *_compound_counts(schema),
-        last_known("end_position", "compound_rank").alias(LABEL),
-    )
-    code = driver_code_text(schema)
-    wide = wide.select(
-        "*", driver_code_number(schema).alias(DRIVER_CODE_FEATURE),
-        *[F.when(code == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)).alias(name)
-          for v, name in zip(schema.driver_values, schema.driver_features)])
+    rows = (features.groupBy("event_id", "driver_id")
+            .agg(F.max("year").alias("year"), F.max("round").alias("round"),
+                 F.avg("stint_avg_lap_time_seconds").alias("stint_avg_lap_time_seconds"),
+                 F.sum("stint_length_normalized").alias("stint_length_normalized"),
+                 F.max("year_normalized").alias("year_normalized"), spells().alias("_spells"))
+            .withColumns({"start_position": first_start(F.col("_spells")), LABEL: last_end(F.col("_spells")),
+                          DRIVER_CODE_FEATURE: driver_code_number(schema)}))
     if drop_unlabelled:
-        wide = wide.where(F.col(LABEL).isNotNull())
-    numeric = NUMERIC_FEATURES + [LABEL]
-    return wide.fillna(0.0, subset=numeric).select(
+        rows = rows.where(F.col(LABEL).isNotNull())
+    flags = F.transform(_texts(schema.driver_values), lambda v: (v == driver_code_text(schema)).cast("double"))
+    rows = rows.fillna(0.0, subset=[*NUMERIC_FEATURES, LABEL])
+    numbers = [F.col(name).cast("double") for name in NUMERIC_FEATURES]
+    return rows.select(
         "event_id", "driver_id", "year", "round",
-        *[F.col(f"`{c}`").cast("double").alias(c) for c in schema.feature_names + [LABEL]])
+        *[number.alias(name) for number, name in zip(numbers, NUMERIC_FEATURES)], DRIVER_CODE_FEATURE,
+        F.concat(F.array(*numbers), compound_counts(schema, F.col("_spells")).cast("array<double>"),
+                 F.array(DRIVER_CODE_FEATURE), flags).alias("features"),
+        F.col(LABEL).cast("double").alias(LABEL))
 
 
-def training_table(wide: DataFrame, schema: FeatureSchema) -> DataFrame:
-    """The training rows with the one-hot families folded into two maps."""
+def training_table(rows: DataFrame, schema: FeatureSchema) -> DataFrame:
+    """The training rows with the one-hot families as two maps instead of the array."""
     def as_map(names: list[str]) -> F.Column:
-        if not names:
-            return F.create_map().cast("map<string,double>")
-        return F.map_from_arrays(F.array(*[F.lit(n) for n in names]),
-                                 F.array(*[F.col(f"`{n}`") for n in names]))
-    return wide.select(
+        first = schema.feature_names.index(names[0]) + 1 if names else 1
+        return F.map_from_arrays(_texts(names), F.slice("features", first, len(names)))
+    return rows.select(
         "event_id", "driver_id", "year", "round", *NUMERIC_FEATURES, DRIVER_CODE_FEATURE, LABEL,
         as_map(schema.compound_features).alias("compounds"),
         as_map(schema.driver_features).alias("driver_flags"),

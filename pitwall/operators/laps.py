@@ -23,39 +23,44 @@ _VERSION_TIE_BREAK = ["session", "car_number", "driver_code", "stint", "compound
                       "pit_in", "pit_out", "track_status", "deleted"]
 
 
-def race_session_laps(laps: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Raw laps of the race session of ingested events, repeats and versions included."""
+def race_session_laps(laps: DataFrame, calendar: DataFrame, session: str = RACE_SESSION) -> DataFrame:
+    """Raw laps of one session of ingested events, repeats and versions included."""
     races = race_calendar(calendar).select("event_id")
-    return laps.where(F.col("session") == RACE_SESSION).join(races, "event_id", "left_semi")
+    return laps.where(F.col("session") == session).join(races, "event_id", "left_semi")
 
 
-def entered_race_drivers(entrants: DataFrame) -> DataFrame:
-    """Distinct (event_id, driver_id) entered in a race session."""
-    return (entrants.where(F.col("session") == RACE_SESSION)
+def entered_race_drivers(entrants: DataFrame, session: str = RACE_SESSION) -> DataFrame:
+    """Distinct (event_id, driver_id) entered in a session of that name."""
+    return (entrants.where(F.col("session") == session)
             .select("event_id", "driver_id").distinct())
 
 
 def race_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame) -> DataFrame:
-    """One clean row per (event_id, driver_id, lap_number) of entered drivers in ingested races.
+    """One clean row per (event_id, driver_id, lap_number) of entered drivers in ingested races."""
+    return session_laps(laps, calendar, entrants).select(*RACE_LAP_COLUMNS)
 
-    The version of each lap is a top-1 per lap key, which Spark runs as a
-    partial limit inside each map task and a final one after the shuffle:
-    copies of one lap collapse before they are shuffled, however many there
-    are, and the shuffle spreads a busy (event, driver) over tasks by lap.
+
+def session_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame, session: str = RACE_SESSION) -> DataFrame:
+    """One row with all columns per (event_id, driver_id, lap_number) of entered drivers in one session.
+
+    Laps are shuffled once, by race and driver. The choice of a lap's version
+    and all that follows per driver and race (stints, compound runs, pit stops)
+    then finds its rows together. Such a group is one driver's laps of one race
+    with their copies, so it stays small however busy the driver is.
     """
-    candidates = (race_session_laps(laps, calendar)
+    candidates = (race_session_laps(laps, calendar, session)
                   .withColumn("lap_number", nan_to_null(F.col("lap_number")))
                   .withColumn("position", nan_to_null(F.col("position")))
                   .where(F.col("lap_number").isNotNull())
-                  .join(entered_race_drivers(entrants), ["event_id", "driver_id"], "left_semi"))
+                  .join(entered_race_drivers(entrants, session), ["event_id", "driver_id"], "left_semi")
+                  .repartition("event_id", "driver_id"))
     order = [F.col("recorded_at").desc(), F.col("lap_time_ms").desc_nulls_last(),
              F.col("position").desc_nulls_last()]
     order += [F.col(c).desc_nulls_last() for c in _VERSION_TIE_BREAK]
     version = Window.partitionBy("event_id", "driver_id", "lap_number").orderBy(*order)
     return (candidates.withColumn("_version", F.row_number().over(version))
-            .where(F.col("_version") == 1)
-            .withColumn("lap_number", F.col("lap_number").cast("int"))
-            .select(*RACE_LAP_COLUMNS))
+            .where(F.col("_version") == 1).drop("_version")
+            .withColumn("lap_number", F.col("lap_number").cast("int")))
 
 
 def non_entrant_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame) -> DataFrame:
@@ -102,20 +107,21 @@ def late_lap_corrections(laps: DataFrame, calendar: DataFrame, lag: str = "1 day
 def lap_quality_report(laps: DataFrame) -> DataFrame:
     """Per event and session: raw, distinct, corrected and incomplete lap rows.
 
-    Three aggregation levels, each far smaller than the last: distinct rows
-    with their multiplicity, then lap keys, then sessions.
+    NaN counts as null everywhere, so rows that differ only in that are the
+    same. One shuffle by session and driver serves both the distinct rows with
+    their multiplicity and the lap keys; sessions are summed up last.
     """
-    lap_number = nan_to_null(F.col("lap_number"))
-    flagged = laps.select(*laps.columns)
-    distinct_rows = flagged.groupBy(*laps.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    same = [nan_to_null(F.col(name)).alias(name) if kind == "double" else F.col(name) for name, kind in laps.dtypes]
+    distinct_rows = (laps.select(*same).repartition("event_id", "session", "driver_id")
+                     .groupBy(*laps.columns).agg(F.count(F.lit(1)).alias("_copies")))
     per_key = (distinct_rows
-               .withColumn("_lap", lap_number)
+               .withColumn("_lap", F.col("lap_number"))
                .groupBy("event_id", "session", "driver_id", "_lap")
                .agg(F.sum("_copies").alias("raw_rows"),
                     F.count(F.lit(1)).alias("distinct_rows"),
                     F.sum(F.when(F.col("compound").isNull(), F.col("_copies")).otherwise(0)).alias("null_compound"),
                     F.sum(F.when(F.col("lap_time_ms").isNull(), F.col("_copies")).otherwise(0)).alias("null_lap_time"),
-                    F.sum(F.when(nan_to_null(F.col("position")).isNull(), F.col("_copies")).otherwise(0))
+                    F.sum(F.when(F.col("position").isNull(), F.col("_copies")).otherwise(0))
                     .alias("missing_position")))
     has_lap = F.col("_lap").isNotNull()
     return (per_key.groupBy("event_id", "session")

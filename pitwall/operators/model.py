@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ class ForestSettings:
     seed: int = 42
     max_depth: int = 10
     max_bins: int = 64
-    fit_partitions: int = 8
+    rows_per_partition: int = 20_000
 
 
 @dataclass
@@ -48,11 +50,15 @@ class PositionModel:
 
     @property
     def feature_names(self) -> list[str]:
-        return list(self.pipeline.stages[0].getInputCols())
+        return self.schema.feature_names
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``; the rows must hold the trained feature columns."""
-        return self.pipeline.transform(rows).drop("features")
+        """Add ``prediction``; ``features`` holds the trained features in trained order."""
+        return self.pipeline.transform(with_vector(rows)).drop("_vector")
+
+
+def with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_vector", array_to_vector("features"))
 
 
 def holdout_split(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -65,26 +71,39 @@ def holdout_split(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return rows.withColumn("split", F.when(bucket < TEST_PERCENT, F.lit("test")).otherwise(F.lit("train")))
 
 
+def fit_partitions(rows: int, settings: ForestSettings) -> int:
+    return -(-rows // settings.rows_per_partition)
+
+
+def require_rows(rows: DataFrame) -> None:
+    """Fail clearly when there is nothing to train on."""
+    if rows.isEmpty():
+        raise ValueError("no training rows: there are no stints to train on; ingest stints first")
+
+
 def fit_position_model(training: DataFrame, schema: FeatureSchema,
                        settings: ForestSettings | None = None) -> PositionModel:
-    """Fit the forest on the train split of the wide training rows.
+    """Fit the forest on the train split of the training rows.
 
-    Rows are hash-partitioned by key into a fixed number of partitions and
-    sorted, so the forest's per-partition sampling sees the same rows in the
-    same order on any input partitioning.
+    Rows are hash-partitioned by key and sorted, so the forest's per-partition
+    sampling sees the same rows in the same order on any input partitioning.
+    The number of partitions follows from the number of rows alone.
     """
     settings = settings or ForestSettings()
     train = holdout_split(training, settings.seed).where(F.col("split") == "train")
-    if train.isEmpty():
-        raise ValueError("no training rows: there are no stints to train on; ingest stints first")
-    train = (train.repartition(settings.fit_partitions, "event_id", "driver_id")
+    return PositionModel(fit_forest(train, settings), schema)
+
+
+def fit_forest(train: DataFrame, settings: ForestSettings) -> PipelineModel:
+    """Fit a forest of ``end_position`` on the ``features`` arrays of all given rows."""
+    require_rows(train)
+    train = (train.repartition(fit_partitions(train.count(), settings), "event_id", "driver_id")
              .sortWithinPartitions("event_id", "driver_id"))
-    assembler = VectorAssembler(inputCols=schema.feature_names, outputCol="features")
     forest = RandomForestRegressor(
-        featuresCol="features", labelCol=LABEL, predictionCol="prediction",
+        featuresCol="_vector", labelCol=LABEL, predictionCol="prediction",
         numTrees=settings.num_trees, seed=settings.seed, featureSubsetStrategy="all",
         maxDepth=settings.max_depth, maxBins=settings.max_bins)
-    return PositionModel(Pipeline(stages=[assembler, forest]).fit(train), schema)
+    return Pipeline(stages=[forest]).fit(with_vector(train))
 
 
 def score_holdout(model: PositionModel, training: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -130,7 +149,7 @@ def holdout_race_ranking(scored: DataFrame) -> DataFrame:
 
 
 def save_model(model: PositionModel, path: str) -> None:
-    """Save the pipeline and the fitted feature schema as the newest model under ``path``.
+    """Save the pipeline, the fitted feature schema and the feature importances as the newest model under ``path``.
 
     Each save is a new version folder; the newest logged save is the one
     that loads, and nothing earlier is deleted.
@@ -141,9 +160,16 @@ def save_model(model: PositionModel, path: str) -> None:
     model.pipeline.write().save(os.path.join(folder, "pipeline"))
     (spark.createDataFrame([(model.schema.to_json(),)], "feature_schema string")
      .coalesce(1).write.json(os.path.join(folder, "feature_schema")))
+    feature_importance(spark, model).coalesce(1).write.json(os.path.join(folder, "feature_importance"))
     versions.log_version(spark, path, version)
 
 
+def saved_importance(spark: SparkSession, path: str) -> DataFrame:
+    """The feature importances saved with the newest model under ``path``."""
+    folder = versions.version_folder(path, versions.current_version(spark, path))
+    return spark.read.schema("feature string, importance double, rank int").json(os.path.join(folder, "feature_importance"))
+
+
 def load_model(spark: SparkSession, path: str) -> PositionModel:
     """Load the newest saved model; a location without one is an error telling to train first."""
     version = versions.current_version(spark, path)
@@ -199,18 +225,81 @@ def feature_alignment(spark: SparkSession, schema: FeatureSchema, trained: list[
     return spark.createDataFrame(rows, "feature string, ordinal int, status string")
 
 
-def aligned_scoring_rows(scenario: DataFrame, schema: FeatureSchema, trained: list[str]) -> DataFrame:
-    """Scoring rows holding exactly the trained features in trained order; missing ones are 0."""
+def aligned_scoring_rows(scenario: DataFrame, schema: FeatureSchema, trained: list[str], *kept: str) -> DataFrame:
+    """Scoring rows whose ``features`` are the trained ones in trained order; missing ones are 0.
+
+    Columns named in ``kept`` stay."""
     supplied = set(scenario_columns(schema))
     columns = []
     for name in trained:
         if name.startswith("driver_") and name != DRIVER_CODE_FEATURE and name in supplied:
-            columns.append(F.when(F.col("driver_bucket") == F.lit(name), 1.0).otherwise(0.0).alias(name))
+            columns.append(F.when(F.col("driver_bucket") == F.lit(name), 1.0).otherwise(0.0))
         elif name in supplied:
-            columns.append(F.col(name).cast("double").alias(name))
+            columns.append(F.col(name).cast("double"))
         else:
-            columns.append(F.lit(0.0).alias(name))
-    return scenario.select("event_id", "driver_id", F.col("start_position").cast("int").alias("_grid"), *columns)
+            columns.append(F.lit(0.0))
+    return scenario.select("event_id", "driver_id", F.col("start_position").cast("int").alias("_grid"), *kept,
+                           F.array(*columns).alias("features"))
+
+
+def zero_filled_features(schema: FeatureSchema) -> list[str]:
+    """Trained features that scoring rows do not supply, so that they are filled with 0."""
+    supplied = set(scenario_columns(schema))
+    return [name for name in schema.feature_names if name not in supplied]
+
+
+def tyre_plans() -> dict[str, list[str]]:
+    """Every non-empty set of the scenario's compounds, by its name such as ``HARD+SOFT``."""
+    features = list(SCENARIO_COMPOUNDS)
+    chosen = [c for n in range(1, len(features) + 1) for c in combinations(features, n)]
+    return {"+".join(name.removeprefix("compound_") for name in plan): list(plan) for plan in chosen}
+
+
+def tyre_plan_comparison(model: PositionModel, grid: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """The predicted position of every entrant under each tyre plan, with the plans ranked per driver."""
+    plans = F.array(*[F.struct(F.lit(name).alias("plan"), *[F.lit(float(c in chosen)).alias(c) for c in SCENARIO_COMPOUNDS])
+                      for name, chosen in tyre_plans().items()])
+    planned = (scenario_features(grid, model.schema, seed).drop(*SCENARIO_COMPOUNDS).select("*", F.inline(plans)))
+    order = Window.partitionBy("event_id", "driver_id").orderBy("prediction", "plan")
+    return (model.predict(aligned_scoring_rows(planned, model.schema, model.feature_names, "plan"))
+            .select("event_id", "driver_id", "plan", F.col("prediction").alias("predicted_position"),
+                    F.row_number().over(order).alias("plan_rank")))
+
+
+# Backtest
+
+
+KNOWN_BEFORE = ["qualifying_position", "races_before", "mean_finish", "recent_finish", "circuit_finish"]
+
+
+def backtest(known: DataFrame, settings: ForestSettings | None = None) -> DataFrame:
+    """Predict each season's finishes with a forest trained on earlier seasons only.
+
+    ``known`` has ``event_id, driver_id, year, finish`` and the features known
+    before each race, nulls counting as 0. Seasons without an earlier known
+    finish are left out. There is one fit per season.
+    """
+    rows = known.withColumns({"features": F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in KNOWN_BEFORE]),
+                              LABEL: F.col("finish")})
+    years = sorted(r[0] for r in rows.select("year").distinct().collect())
+    first = rows.where("finish is not null").agg(F.min("year")).first()[0]
+    parts = []
+    for year in years:
+        if first is None or year <= first:
+            continue
+        forest = fit_forest(rows.where((F.col("year") < year) & F.col("finish").isNotNull()), settings or ForestSettings())
+        parts.append(forest.transform(with_vector(rows.where(F.col("year") == year))))
+    scored = reduce(DataFrame.unionByName, parts) if parts else rows.limit(0).withColumn("prediction", F.lit(0.0))
+    order = Window.partitionBy("event_id").orderBy("prediction", F.asc_nulls_last("qualifying_position"), "driver_id")
+    return scored.select("event_id", "driver_id", "year", "finish", F.col("prediction").alias("predicted_finish"),
+                         F.row_number().over(order).alias("predicted_rank"), "qualifying_position")
+
+
+def backtest_errors(scored: DataFrame) -> DataFrame:
+    """Per season, the mean absolute error of the predictions and that of taking the qualifying order."""
+    return (scored.where("finish is not null").groupBy("year")
+            .agg(F.avg(F.abs(F.col("finish") - F.col("predicted_finish"))).alias("mae"),
+                 F.avg(F.abs(F.col("finish") - F.col("qualifying_position"))).alias("qualifying_mae")))
 
 
 def rank_predictions(scored: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,9 +75,10 @@ def lap_leaders(clean_laps: DataFrame) -> DataFrame:
     return per_lap.withColumn("laps_led", F.count(F.lit(1)).over(so_far))
 
 
-def compound_position_change(features: DataFrame, calendar: DataFrame) -> DataFrame:
+def compound_position_change(stints: DataFrame, calendar: DataFrame) -> DataFrame:
     """Mean places gained or lost during stints on each compound, per series and season."""
-    return (features.join(calendar.select("event_id", "series"), "event_id")
+    return (stints.withColumn("position_change", F.col("end_position") - F.col("start_position"))
+            .join(calendar.select("event_id", "series"), "event_id")
             .groupBy("series", "year", "compound")
             .agg(F.count(F.lit(1)).alias("stints"), F.count("position_change").alias("known"),
                  F.avg("position_change").alias("mean_change")))
@@ -121,10 +120,8 @@ def race_overview(clean_laps: DataFrame, calendar: DataFrame) -> DataFrame:
 @F.pandas_udf(T.StringType())
 def _display_name(first: pd.Series, last: pd.Series) -> pd.Series:
     """First and last name, trimmed and in Unicode NFC, joined by one space."""
-    def clean(s):
-        return unicodedata.normalize("NFC", s).strip() if s is not None else None
-    return pd.Series([None if a is None or b is None else f"{clean(a)} {clean(b)}"
-                      for a, b in zip(first, last)])
+    clean = lambda names: names.str.normalize("NFC").str.strip()
+    return clean(first) + " " + clean(last)
 
 
 def driver_directory(drivers: DataFrame, clean_laps: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -205,12 +202,10 @@ def frequent_drivers(clean_laps: DataFrame, min_share: float = 0.01) -> DataFram
     """Drivers holding at least ``min_share`` of all race laps, with their lap counts.
 
     Counted with a map-side combined aggregation, so the one driver holding a
-    large part of the laps is reduced before the shuffle; the lap total is a
-    single number brought back by a separate count.
+    large part of the laps is reduced before the shuffle; the lap total is the
+    sum of the drivers' counts.
     """
     per_driver = clean_laps.groupBy("driver_id").agg(F.count(F.lit(1)).alias("laps"))
-    total = clean_laps.count()
-    if total == 0:
-        return per_driver.select("driver_id", "laps", F.lit(None).cast("double").alias("share"))
-    return (per_driver.where(F.col("laps") >= F.lit(min_share * total))
-            .select("driver_id", "laps", (F.col("laps") / F.lit(float(total))).alias("share")))
+    total = per_driver.agg(F.sum("laps").alias("_total"))
+    return (per_driver.crossJoin(F.broadcast(total)).where(F.col("laps") >= min_share * F.col("_total"))
+            .select("driver_id", "laps", (F.col("laps") / F.col("_total")).alias("share")))

@@ -8,6 +8,7 @@ that are not committed.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -21,11 +22,13 @@ from pitwall.operators import manual
 from pitwall.operators import reports as rep
 from pitwall.operators import stints as st
 from pitwall.schemas import STINT_COLUMNS
-from pitwall.session import new_work_dir
+from pitwall.session import new_work_dir, shared_root
 from pitwall.sources import versions
 from pitwall.sources.stint_store import StintStore
 from pitwall.sources.tables import RaceTables
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class IngestReport:
@@ -46,12 +49,13 @@ def ingest(spark: SparkSession, root: str, store_path: str,
     t = RaceTables(spark, root)
     store = StintStore(spark, store_path)
     calendar = t.calendar
-    committed = store.current_versions().select("event_id")
+    committed = store.committed_races()
     pending = cal.race_calendar(calendar, seasons).select("event_id").join(committed, "event_id", "left_anti")
     laps = t.laps.join(pending, "event_id", "left_semi")
     stints = st.stint_summary(lap_ops.race_laps(laps, calendar, t.entrants), calendar)
     written = store.write_races(stints)
-    write_audit(store, calendar)
+    if not written.isEmpty():
+        write_audit(store, calendar)
     return IngestReport(store, written)
 
 
@@ -72,8 +76,11 @@ def ingest_stints(spark: SparkSession, root: str, store_path: str | None = None)
 
 def resume_ingest(spark: SparkSession, root: str, store_path: str) -> DataFrame:
     """Restart an ingest that stopped part way: uncommitted races are written whole;
-    committed races are left as they are. Returns the store read back."""
-    return ingest(spark, root, store_path).store.read()
+    committed races are left as they are. The races written are logged, and the
+    newest run of the store's commit log holds them. Returns the store read back."""
+    report = ingest(spark, root, store_path)
+    log.info("races written: %d, stints: %d", *report.written.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first())
+    return report.store.read()
 
 
 def touched_races(laps: DataFrame, calendar: DataFrame, since) -> DataFrame:
@@ -91,6 +98,7 @@ def refresh_corrected_races(spark: SparkSession, root: str, store_path: str, sin
     that were absent are inserted; other races stay as they are. Returns the
     stored stints with ``refreshed`` marking rows of touched races.
     """
+    shared_root(spark)
     t = RaceTables(spark, root)
     store = StintStore(spark, store_path)
     touched = touched_races(t.laps, t.calendar, since).checkpoint(eager=True)

@@ -8,6 +8,7 @@ the save. Scoring jobs load the saved model.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,8 +19,12 @@ from pyspark.sql import functions as F
 from pitwall.operators import entry_lists as el
 from pitwall.operators import model as m
 from pitwall.operators.features import FeatureSchema
+from pitwall.plans import reports
 from pitwall.plans.race_data import RaceData
 from pitwall.session import new_work_dir, shared_root
+from pitwall.sources.tables import table_state
+
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -42,11 +47,13 @@ def train(spark: SparkSession, root: str, model_path: str | None = None,
           settings: m.ForestSettings | None = None) -> TrainingRun:
     """Build the training rows, fit the forest on the train split and save it.
 
-    Within one application the run for the same inputs is reused, so the
-    reports that need the model do not refit it.
+    The feature importances are saved with the model and logged. Within one
+    application the run for the same inputs is reused, so the reports that need
+    the model do not refit it; any change of an input file trains again.
     """
     settings = settings or m.ForestSettings()
-    key = (spark.sparkContext.applicationId, root, model_path, tuple(vars(settings).items()))
+    key = (spark.sparkContext.applicationId, root, model_path, tuple(vars(settings).items()),
+           *[table_state(spark, root, name) for name in ("calendar", "entrants", "laps")])
     if key in _RUNS:
         return _RUNS[key]
     shared_root(spark)
@@ -55,6 +62,8 @@ def train(spark: SparkSession, root: str, model_path: str | None = None,
     model = m.fit_position_model(training, data.feature_schema, settings)
     path = model_path or new_work_dir(spark, "position-model")
     m.save_model(model, path)
+    for row in m.top_features(m.feature_importance(spark, model)).orderBy("rank").collect():
+        log.info("feature %d: %s, importance %.4f", row["rank"], row["feature"], row["importance"])
     run = TrainingRun(model, path, training)
     _RUNS[key] = run
     return run
@@ -70,7 +79,7 @@ def train_position_model(spark: SparkSession, root: str, model_path: str | None
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    return m.holdout_split(RaceData(spark, root).training_frame()).select("event_id", "driver_id", "split")
+    return m.holdout_split(RaceData(spark, root).stints.select("event_id", "driver_id").distinct())
 
 
 def score_holdout(spark: SparkSession, root: str) -> DataFrame:
@@ -117,8 +126,8 @@ def scenario_features(spark: SparkSession, root: str, seed: int = m.SPLIT_SEED,
 
 
 def scoring_feature_alignment(spark: SparkSession, root: str) -> DataFrame:
-    run = train(spark, root)
-    return m.feature_alignment(spark, run.schema, run.model.feature_names)
+    schema = RaceData(spark, root).feature_schema
+    return m.feature_alignment(spark, schema, schema.feature_names)
 
 
 def predict_races(spark: SparkSession, root: str, model_path: str | None = None,
@@ -126,14 +135,40 @@ def predict_races(spark: SparkSession, root: str, model_path: str | None = None,
     """Whole scoring job: latest entry lists to ranked, tiered predicted finishing orders.
 
     Loads the saved model; without ``model_path`` the model is trained on the
-    same tables first.
+    same tables first. Trained features that the lists cannot supply are 0 and
+    logged.
     """
     path = model_path or train(spark, root).model_path
     model = m.load_model(spark, path)
+    if missing := m.zero_filled_features(model.schema):
+        log.warning("features filled with 0: %s", ", ".join(missing))
     lists = el.latest_entry_lists(RaceData(spark, root).tables.entry_lists, default_drivers)
     return m.predict_races(model, lists, el.grid_positions(lists), seed)
 
 
+def tyre_plan_comparison(spark: SparkSession, root: str, model_path: str | None = None,
+                         default_drivers: Sequence[int] = (), seed: int = m.SPLIT_SEED) -> DataFrame:
+    """Which tyre plan the saved model expects to serve each entrant of the coming races best."""
+    model = m.load_model(spark, model_path or train(spark, root).model_path)
+    lists = el.latest_entry_lists(RaceData(spark, root).tables.entry_lists, default_drivers)
+    return m.tyre_plan_comparison(model, el.grid_positions(lists), seed)
+
+
+def backtest_races(spark: SparkSession, root: str, settings: m.ForestSettings | None = None) -> DataFrame:
+    """How well each past season could have been predicted from the seasons before it.
+
+    The mean absolute error of every season is logged beside that of the qualifying order.
+    """
+    shared_root(spark)
+    finishes = reports.race_results_lap_order(spark, root).select("event_id", "driver_id", F.col("end_position").alias("finish"))
+    known = (reports.pre_race_features(spark, root).join(finishes, ["event_id", "driver_id"], "left")
+             .join(RaceData(spark, root).calendar.select("event_id", "year"), "event_id").checkpoint())
+    scored = m.backtest(known, settings).checkpoint()
+    for row in m.backtest_errors(scored).orderBy("year").collect():
+        log.info("season %d: error %s, qualifying order %s", row["year"], row["mae"], row["qualifying_mae"])
+    return scored.drop("qualifying_position")
+
+
 def missing_input_guard(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Check the two inputs training and scoring need, with the message each failure gives.
 
@@ -143,8 +178,7 @@ def missing_input_guard(spark: SparkSession, root: str, model_path: str | None =
     data = RaceData(spark, root)
     checks = []
     try:
-        if data.stints.isEmpty():
-            raise ValueError("no training rows: there are no stints to train on; ingest stints first")
+        m.require_rows(data.stints)
         checks.append(("stints_to_train_on", True, None))
     except ValueError as err:
         checks.append(("stints_to_train_on", False, str(err)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.operators import features as feat
 from pitwall.operators import laps as lap_ops
 from pitwall.operators import stints as stint_ops
-from pitwall.operators.calendar import race_calendar
+from pitwall.operators.calendar import RACE_SESSION, race_calendar
 from pitwall.session import shared_root
 from pitwall.sources.tables import RaceTables
 
@@ -35,6 +35,10 @@ class RaceData:
     def races(self) -> DataFrame:
         return race_calendar(self.calendar)
 
+    def session_laps(self, session: str = RACE_SESSION) -> DataFrame:
+        """Clean laps of one session with all columns."""
+        return lap_ops.session_laps(self.tables.laps, self.calendar, self.tables.entrants, session)
+
     @cached_property
     def clean_laps(self) -> DataFrame:
         return lap_ops.race_laps(self.tables.laps, self.calendar, self.tables.entrants)

@@ -16,6 +16,7 @@ from pitwall.operators import features as feat
 from pitwall.operators import laps as lap_ops
 from pitwall.operators import manual
 from pitwall.operators import reports as rep
+from pitwall.operators import season
 from pitwall.operators import stints as st
 from pitwall.plans.race_data import RaceData
 from pitwall.sources.tables import RaceTables
@@ -133,6 +134,41 @@ def frequent_drivers_approx(spark: SparkSession, root: str, min_share: float = 0
     return rep.frequent_drivers(RaceData(spark, root).clean_laps, min_share)
 
 
+# Races and seasons
+
+
+def tyre_degradation(spark: SparkSession, root: str) -> DataFrame:
+    data = RaceData(spark, root)
+    return season.tyre_degradation(data.session_laps(), data.calendar)
+
+
+def safety_car_laps(spark: SparkSession, root: str) -> DataFrame:
+    return season.safety_car_laps(RaceData(spark, root).session_laps())
+
+
+def overtakes(spark: SparkSession, root: str) -> DataFrame:
+    return season.overtakes(RaceData(spark, root).clean_laps)
+
+
+def qualifying_order(spark: SparkSession, root: str) -> DataFrame:
+    return season.qualifying_order(RaceData(spark, root).session_laps("Q"))
+
+
+def championship_standings(spark: SparkSession, root: str, points: Sequence[int] = season.POINTS) -> DataFrame:
+    return season.championship_standings(race_results_lap_order(spark, root), RaceData(spark, root).calendar, points)
+
+
+def circuit_profile(spark: SparkSession, root: str) -> DataFrame:
+    data = RaceData(spark, root)
+    return season.circuit_profile(data.session_laps(), data.calendar, st.pit_stop_summary(data.clean_laps))
+
+
+def pre_race_features(spark: SparkSession, root: str) -> DataFrame:
+    data = RaceData(spark, root)
+    return season.pre_race_features(data.tables.entrants, data.calendar, qualifying_order(spark, root),
+                                    race_results_lap_order(spark, root))
+
+
 # Features
 
 
@@ -163,7 +199,7 @@ def feature_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def race_results(spark: SparkSession, root: str) -> DataFrame:
-    return feat.race_results(RaceData(spark, root).stint_features)
+    return feat.race_results(RaceData(spark, root).stints)
 
 
 def race_features(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +228,7 @@ def training_table_labelled(spark: SparkSession, root: str) -> DataFrame:
 
 def driver_season_summary(spark: SparkSession, root: str) -> DataFrame:
     data = RaceData(spark, root)
-    return rep.driver_season_summary(feat.race_results(data.stint_features), data.calendar)
+    return rep.driver_season_summary(feat.race_results(data.stints), data.calendar)
 
 
 def position_gain_leaders(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -201,12 +237,12 @@ def position_gain_leaders(spark: SparkSession, root: str, n: int = 10) -> DataFr
 
 def compound_position_change(spark: SparkSession, root: str) -> DataFrame:
     data = RaceData(spark, root)
-    return rep.compound_position_change(data.stint_features, data.calendar)
+    return rep.compound_position_change(data.stints, data.calendar)
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
     data = RaceData(spark, root)
-    return rep.classification_report(feat.race_results(data.stint_features), data.races)
+    return rep.classification_report(feat.race_results(data.stints), data.races)
 
 
 # Hand-keyed sheets

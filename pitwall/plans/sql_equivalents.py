@@ -269,7 +269,12 @@ SELECT event_id, count(*) FILTER (WHERE late) AS late_rows,
        max(recorded_at) AS last_recorded_at
 FROM rows GROUP BY event_id HAVING count(*) FILTER (WHERE late) > 0"""
 
-LAP_QUALITY_REPORT = """WITH copies AS (SELECT *, count(*) AS n FROM laps GROUP BY ALL),
+LAP_QUALITY_REPORT = """WITH plain AS (SELECT * REPLACE (
+    CASE WHEN lower(CAST(lap_number AS VARCHAR)) NOT IN ('nan', '-nan') THEN lap_number END AS lap_number,
+    CASE WHEN lower(CAST(stint AS VARCHAR)) NOT IN ('nan', '-nan') THEN stint END AS stint,
+    CASE WHEN lower(CAST(tyre_life AS VARCHAR)) NOT IN ('nan', '-nan') THEN tyre_life END AS tyre_life,
+    CASE WHEN lower(CAST(position AS VARCHAR)) NOT IN ('nan', '-nan') THEN position END AS position) FROM laps),
+copies AS (SELECT *, count(*) AS n FROM plain GROUP BY ALL),
 keys AS (
   SELECT event_id, session, driver_id, CASE WHEN (lower(CAST(lap_number AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE lap_number END AS lap,
          sum(n) AS raw, count(*) AS dist,

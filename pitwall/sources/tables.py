@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall import schemas
 
@@ -23,6 +24,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def table_state(spark: SparkSession, root: str, name: str) -> tuple[int, int]:
+    """Number and digest of a table's files, by path, size and modification time; reads no content."""
+    files = spark.read.format("binaryFile").load(table_path(root, name))
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime") % (1 << 40))
+    return tuple(files.agg(F.count("*"), F.coalesce(digest, F.lit(0))).first())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on whatever file system it names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory()
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one landed table as a stream of new files.
@@ -35,7 +49,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 

@@ -137,8 +137,9 @@ def test_training_table_with_top_three(spark, weekend):
         assert r.stint_avg_lap_time_seconds == pytest.approx(lap_time)
         assert r.stint_length_normalized == pytest.approx(length)
         assert (r.start_position, r.year_normalized, r.driver_encoded, r.end_position) == (start, year, code, label)
-        assert {c for c in schema.compound_features if r[c] == 1.0} == compounds
-        assert [f for f in schema.driver_features if r[f] == 1.0] == [flag]
+        named = dict(zip(schema.feature_names, r.features))
+        assert {c for c in schema.compound_features if named[c] == 1.0} == compounds
+        assert [f for f in schema.driver_features if named[f] == 1.0] == [flag]
     labelled = {(r.event_id, r.driver_id) for r in data.training_frame(drop_unlabelled=True).collect()}
     assert labelled == set(expected) - {(2, 16)}
 

@@ -6,12 +6,12 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import write_tables
+from conftest import ts, write_tables
 from pyspark.sql import functions as F
 
 from pitwall.operators import model as m
 from pitwall.operators.features import FeatureSchema
-from pitwall.plans import model_jobs
+from pitwall.plans import model_jobs, reports
 
 
 @pytest.fixture(scope="module")
@@ -42,8 +42,9 @@ def test_importances_sum_to_one_and_rank_every_feature(spark, trained):
     assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
     assert {r.feature for r in rows} == set(trained.schema.feature_names)
     train = m.holdout_split(trained.training).where("split = 'train'")
-    spread = train.agg(*[F.countDistinct(F.col(f"`{f}`")).alias(f) for f in trained.schema.feature_names]).first()
-    constant = [f for f in trained.schema.feature_names if spread[f] <= 1]
+    names = trained.schema.feature_names
+    spread = train.agg(*[F.countDistinct(F.col("features")[i]) for i in range(len(names))]).first()
+    constant = [name for name, values in zip(names, spread) if values <= 1]
     by_name = {r.feature: r.importance for r in rows}
     assert all(by_name[f] == 0.0 for f in constant)
     top = m.top_features(m.feature_importance(spark, trained.model), 3).collect()
@@ -90,7 +91,8 @@ def test_a_planted_signal_ranks_first(spark):
         F.rand(1).alias("stint_avg_lap_time_seconds"), F.rand(2).alias("stint_length_normalized"),
         F.floor(F.rand(3) * 20 + 1).alias("start_position"), F.lit(1.0).alias("year_normalized"),
         F.lit(1.0).alias("compound_SOFT"), F.lit(0.0).alias("driver_encoded"), F.lit(1.0).alias("driver_OTHER"))
-        .withColumn("end_position", F.col("start_position") + F.rand(4)))
+        .withColumn("end_position", F.col("start_position") + F.rand(4))
+        .withColumn("features", F.array(*schema.feature_names).cast("array<double>")))
     model = m.fit_position_model(rows, schema, m.ForestSettings(num_trees=20, max_depth=6))
     ranked = sorted(m.feature_importance(spark, model).collect(), key=lambda r: r.rank)
     assert ranked[0].feature == "start_position"
@@ -118,3 +120,38 @@ def test_split_of_the_documented_key(spark):
     row = spark.createDataFrame([(5000000007, 2003192548294043)], "event_id bigint, driver_id bigint")
     bucket = int("2597698666") % 100
     assert m.holdout_split(row).first().split == ("test" if bucket < 20 else "train")
+
+
+def test_compounds_in_any_spelling_are_features_of_their_own(spark, scratch):
+    laps = [(1, "R", driver, "7", "AAA", float(lap), 1.0, ["SOFT", "Soft", "C3.5"][lap % 3], 1.0, 90_000 + driver, float(driver),
+             False, False, "1", False, ts(2023, 5, 1)) for driver in range(1, 12) for lap in range(1, 7)]
+    root = write_tables(spark, scratch, laps=laps, entrants=[(1, "R", d, "7", "AAA", "T") for d in range(1, 12)],
+                        calendar=[(1, "S", 2023, 1, "A GP", "conventional", "X", ts(2023, 5, 1), "feed")])
+    run = model_jobs.train(spark, root, settings=m.ForestSettings(num_trees=2))
+    assert run.schema.compounds == ["C3.5", "SOFT", "Soft"]
+    assert {tuple(r.features[4:7]) for r in run.training.collect()} == {(1.0, 1.0, 1.0)}
+    table = reports.training_table(spark, root).first()
+    assert table.compounds == {"compound_C3.5": 1.0, "compound_SOFT": 1.0, "compound_Soft": 1.0}
+
+
+def test_new_laps_train_a_new_model(spark, scratch):
+    def land(folder, drivers):
+        laps = [(1, "R", d, "7", "AAA", float(lap), 1.0, "SOFT", 1.0, 90_000, float(d), False, False, "1", False, ts(2023, 5, 1))
+                for d in drivers for lap in (1, 2)]
+        return write_tables(spark, folder, laps=laps, entrants=[(1, "R", d, "7", "AAA", "T") for d in drivers],
+                            calendar=[(1, "S", 2023, 1, "A GP", "conventional", "X", ts(2023, 5, 1), "feed")])
+    settings = m.ForestSettings(num_trees=2)
+    first = model_jobs.train(spark, land(scratch, range(10)), settings=settings)
+    assert model_jobs.train(spark, scratch, settings=settings) is first
+    assert first.training.count() == 10
+    assert model_jobs.train(spark, land(scratch, range(15)), settings=settings).training.count() == 15
+
+
+def test_more_rows_give_more_partitions():
+    settings = m.ForestSettings(rows_per_partition=100)
+    assert [m.fit_partitions(rows, settings) for rows in (1, 100, 101, 1000)] == [1, 1, 2, 10]
+
+
+def test_training_saves_its_importances(spark, trained):
+    saved = {tuple(r) for r in m.saved_importance(spark, trained.model_path).collect()}
+    assert saved == {tuple(r) for r in m.feature_importance(spark, trained.model).collect()}

@@ -49,10 +49,13 @@ def test_fused_training_rows_equal_the_joined_rollups(spark, root):
                feat.DRIVER_CODE_FEATURE, feat.LABEL]
     expected = joined.select(*[F.col(f"`{c}`").cast("double") if c not in ("event_id", "driver_id") else c
                                for c in columns])
-    assert diff(fused.select(*[F.col(f"`{c}`") for c in columns]).collect(), expected.collect()) == ""
+    names = schema.feature_names
+    wide = fused.select("event_id", "driver_id", feat.LABEL, *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
+    assert diff(wide.select(*[F.col(f"`{c}`") for c in columns]).collect(), expected.collect()) == ""
     flag_of = {(r.event_id, r.driver_id): r.flag for r in flags.collect()}
     for r in fused.collect():
-        assert [f for f in schema.driver_features if r[f] == 1.0] == [flag_of[(r.event_id, r.driver_id)]]
+        named = dict(zip(names, r.features))
+        assert [f for f in schema.driver_features if named[f] == 1.0] == [flag_of[(r.event_id, r.driver_id)]]
 
 
 def test_numbers_from_text(spark):
