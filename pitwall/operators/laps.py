@@ -41,26 +41,30 @@ def race_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame) -> Data
 
 
 def session_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame, session: str = RACE_SESSION) -> DataFrame:
-    """One row with all columns per (event_id, driver_id, lap_number) of entered drivers in one session.
+    """One row with all columns per (event_id, driver_id, lap_number) of entered drivers in one session."""
+    candidates = (race_session_laps(laps, calendar, session)
+                  .join(entered_race_drivers(entrants, session), ["event_id", "driver_id"], "left_semi"))
+    return latest_versions(candidates).withColumn("lap_number", F.col("lap_number").cast("int"))
+
+
+def latest_versions(laps: DataFrame) -> DataFrame:
+    """The valid version of every lap of one session per event; laps without a number are left out.
 
     Laps are shuffled once, by race and driver. The choice of a lap's version
     and all that follows per driver and race (stints, compound runs, pit stops)
     then finds its rows together. Such a group is one driver's laps of one race
-    with their copies, so it stays small however busy the driver is.
+    with their copies, so it stays small however busy the driver is. Choosing
+    again among chosen and further versions gives the same as choosing among all.
     """
-    candidates = (race_session_laps(laps, calendar, session)
-                  .withColumn("lap_number", nan_to_null(F.col("lap_number")))
+    candidates = (laps.withColumn("lap_number", nan_to_null(F.col("lap_number")))
                   .withColumn("position", nan_to_null(F.col("position")))
                   .where(F.col("lap_number").isNotNull())
-                  .join(entered_race_drivers(entrants, session), ["event_id", "driver_id"], "left_semi")
                   .repartition("event_id", "driver_id"))
     order = [F.col("recorded_at").desc(), F.col("lap_time_ms").desc_nulls_last(),
              F.col("position").desc_nulls_last()]
     order += [F.col(c).desc_nulls_last() for c in _VERSION_TIE_BREAK]
     version = Window.partitionBy("event_id", "driver_id", "lap_number").orderBy(*order)
-    return (candidates.withColumn("_version", F.row_number().over(version))
-            .where(F.col("_version") == 1).drop("_version")
-            .withColumn("lap_number", F.col("lap_number").cast("int")))
+    return candidates.withColumn("_version", F.row_number().over(version)).where(F.col("_version") == 1).drop("_version")
 
 
 def non_entrant_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame) -> DataFrame:
