@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -30,11 +30,11 @@ STEP_TOKENS = 65_536
 END_OF_DOCUMENT = 1
 
 # How a byte-level tokenizer splits text before it merges bytes; no token crosses a split.
-SPLITS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Ranges that hold letters of recent Unicode versions, on whose class libraries may
-# differ; such texts go through the tokenizer whole.
-UNSURE = regex.compile("[\u0530-\u0cff\u2071-\u209f\ua7c0-\uabff\U00010000-\U0010ffff]")
-MAX_CACHED = 500_000
+SPLITS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+# Signs outside these ranges may count as letters in one library and not in another; texts
+# with such signs go through the tokenizer whole.
+UNSURE = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba-\xbb\xbf-\u052f\u2010-\u205e\u20a0-\u20bf]")
+MAX_KNOWN = 400_000
 
 PIECE_FIELDS = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                 ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
@@ -50,22 +50,37 @@ class TokenEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # a letter stands for each byte
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [None if UNSURE.search(text) else SPLITS.findall(text) for text in texts]
-        whole = [text for text, words in zip(texts, split) if words is None]
-        if len(self.known) > MAX_CACHED:
+        if len(self.known) > MAX_KNOWN:
             self.known.clear()
-        new = list({word for words in split if words for word in words}.difference(self.known))
-        self.known.update(zip(new, self._encode_all(new)))
-        rest = iter(self._encode_all(whole))
-        return [next(rest) if words is None else b"".join(map(self.known.__getitem__, words)) for words in split]
+        new = set().union(*filter(None, split)).difference(self.known)
+        words = [part for part in new if part[0] == " " and part[1:2].isalpha()]
+        self.known.update(zip(words, self._encode_words(words)))
+        others = list(new.difference(words))
+        self.known.update(zip(others, self._encode_all(others)))
+        whole = iter(self._encode_all([text for text, parts in zip(texts, split) if parts is None]))
+        return [next(whole) if parts is None else b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, "<u4").tobytes()
                 for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words that begin with a space, encoded as one text and cut by the tokens' lengths."""
+        if not words:
+            return []
+        ids = self._encode_all(["".join(words)])[0]
+        token_ends = np.cumsum(self.token_bytes[np.frombuffer(ids, "<u4")])
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        cuts = [0, *(4 * np.searchsorted(token_ends, word_ends) + 4).tolist()]
+        return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+
 
 @functools.cache
 def encoder(path: str) -> TokenEncoder:
@@ -198,5 +213,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, tiers: tuple[int, ...]
                     yield rows(full + list(pack_rests(rests, tiers, last=False)))
                     full, waiting = [], 0
         yield rows(full + list(pack_rests(rests, tiers, last=True)))
+        encoder(tokenizer_path).known.clear()  # workers live on after a task
 
     return docs.select("doc_id", as_bytes()).mapInArrow(pack, PIECE_SCHEMA)
