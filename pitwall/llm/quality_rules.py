@@ -212,6 +212,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") ->
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps. Texts are measured where they lie, not shuffled."""
     rules = learn_rules(measure(docs, stratum), labels)
+    # Declared as not deterministic, so that Spark measures a text once and not again for each condition.
+    once = statistics.asNondeterministic()
     measured = docs.select(F.struct("*").alias("doc"), F.col(stratum).cast("string").alias("stratum"),
-                           statistics(F.col("text").cast("binary")).alias("stats"))
+                           once(F.col("text").cast("binary")).alias("stats"))
     return rules.judge(measured).where("kept").select("doc.*")
