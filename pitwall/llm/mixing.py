@@ -23,7 +23,7 @@ from pitwall.llm.tables import WORD_PATTERN, stored
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 16_384
 MAX_PASSES = 3
-ROWS_PER_PART = 100_000
+ROWS_PER_PART = 10_000
 SLOT_SCHEMA = "shard long, position long, source_rank int, pass int, block long"
 
 
