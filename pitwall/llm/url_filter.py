@@ -1,7 +1,7 @@
 """Host and path rules for URLs, and a weighted vocabulary for those without a rule.
 
-One Aho-Corasick pass finds every term of the vocabulary in a URL. A term
-counts only when no letter touches it on either side. One strict term rejects
+One Aho-Corasick pass finds every term of the vocabulary in a URL, in any of its
+forms. A term counts only when no letter touches it on either side. One strict term rejects
 the URL, and so do several distinct soft ones.
 """
 
@@ -18,11 +18,38 @@ from pyspark.sql import DataFrame
 
 from pitwall.llm.tables import map_arrow
 
+# Each term is listed with all its forms, separated by blanks; they count as one hit, so that
+# /torrents/system.torrent has a single one.
 # Terms that mark a page by themselves.
-STRICT_TERMS = ("camgirls", "escorts", "hentai", "milf", "porn", "pornhub", "warez", "xxx")
+STRICT_TERMS = (
+    "blowjob blowjobs", "bukkake", "camgirl camgirls", "camwhore camwhores", "creampie creampies", "cumshot cumshots",
+    "deepthroat", "escorts", "gangbang gangbangs", "handjob handjobs", "hentai", "milf milfs", "porn porno pornos",
+    "pornhub", "pornstar pornstars", "redtube", "sexcam sexcams", "sexchat", "sextube", "upskirt upskirts", "warez",
+    "xhamster", "xnxx", "xvideos", "xxx", "youporn",
+    "freebet freebets", "onlinecasino onlinecasinos", "pokies", "slotgacor", "judi-online", "situs-judi", "togel",
+    "canadian-pharmacy", "buy-viagra buy-cialis buy-xanax buy-tramadol", "penis-enlargement",
+    "buy-backlinks", "buy-followers", "get-rich-quick", "make-money-fast", "popunder popunders",
+)
 # Terms that also occur in harmless addresses.
-SOFT_TERMS = ("adult", "bet", "betting", "bonus", "casino", "crack", "dating", "erotic", "free", "jackpot", "keygen",
-              "loan", "nude", "pills", "poker", "sex", "sexy", "slots", "torrent", "webcam")
+SOFT_TERMS = (
+    # Offers of any kind, which say little together but much beside another term.
+    "free cheap cheapest discount discounts win wins winner winners gratis gratuit kostenlos",
+    "bonus bonuses", "adult adults", "adult-x x-rated", "amateur amateurs", "babe babes", "bdsm",
+    "boobs tits", "busty", "erotic erotica erotik", "escort", "fetish fetishes", "hardcore", "hookup hookups", "horny",
+    "kinky", "naked", "nsfw", "nude nudes", "onlyfans", "orgy orgies", "playboy", "sex",
+    "sexy", "slut sluts", "stripper strippers striptease", "swinger swingers", "voyeur",
+    "webcam webcams", "dating",
+    "baccarat", "bet bets", "betting apuestas sportwetten paris-sportifs", "bingo", "blackjack", "bookie bookies",
+    "bookmaker bookmakers", "casino casinos", "gamble gambler gambling", "jackpot jackpots", "lottery lotteries lotto",
+    "poker", "roulette", "slot slots", "sportsbook sportsbooks", "wager wagers wagering",
+    "cialis tadalafil", "hydrocodone oxycodone", "levitra", "pharmacy pharmacies", "pill pills", "no-prescription without-prescription",
+    "steroid steroids", "tramadol", "viagra sildenafil", "weight-loss weightloss", "xanax valium",
+    "crack cracks cracked", "keygen keygens", "nulled", "torrent torrents",
+    "ads adverts", "ads-track ad-tracker ads-tracker ads-tracking", "adserver adservers adserv doubleclick", "affiliate affiliates",
+    "backlink backlinks", "clickbait", "spam spammer spammers", "sponsored",
+    "spam-farm link-farm click-farm", "spam-links spam-site",
+    "forex", "loan loans", "payday", "replica replicas",
+)
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -58,10 +85,10 @@ def match_rule(host: str, path: str, rules: dict[str, list[Rule]]) -> Rule | Non
 @functools.cache
 def automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for term in soft:
-        found.add_word(term, (term, False))
-    for term in strict:
-        found.add_word(term, (term, True))
+    for terms, is_strict in ((soft, False), (strict, True)):
+        for term in terms:
+            for form in term.split():
+                found.add_word(form, (len(form), term, is_strict))
     found.make_automaton()
     return found
 
@@ -70,8 +97,8 @@ def count_terms(url: str, strict: tuple[str, ...], soft: tuple[str, ...]) -> tup
     """How many distinct strict and soft terms stand in ``url`` with no letter beside them."""
     url = url.translate(ASCII_LOWER)
     hits: set[tuple[str, bool]] = set()
-    for end, (term, is_strict) in automaton(strict, soft).iter(url):
-        start = end - len(term) + 1
+    for end, (length, term, is_strict) in automaton(strict, soft).iter(url):
+        start = end - length + 1
         if not (start and url[start - 1].isalpha()) and not url[end + 1:end + 2].isalpha():
             hits.add((term, is_strict))
     n_strict = sum(is_strict for _, is_strict in hits)

@@ -29,5 +29,18 @@ def test_terms_need_boundaries(spark):
         "block", "allow", "allow", "allow", "block", "allow", "allow", "allow", "block", "block", "allow"]
 
 
+def test_vocabulary_tells_unwanted_addresses_from_clean_ones(spark):
+    # Made-up addresses.
+    unwanted = ["http://m.casino-win.a.com/en/4.html", "https://free-bets.a.com/5#top", "http://cheap-pills.a.com/6",
+                "http://adult-x.a.com/", "http://spam-farm.a.com/7", "http://m.ads-track.a.com/?page=2&ref=x",
+                "http://a.com/buy-viagra", "http://a.com/casinos/jackpots", "http://a.com/free-nudes", "http://pornos.a.com"]
+    clean = ["http://a.com/torrents/system.torrent", "http://a.com/win/free-editor", "http://a.com/cheap-flights?offer=free",
+             "http://a.com/farm-loans", "http://a.com/spam-filter", "http://a.com/pharmacy/opening-hours",
+             "http://a.com/track/9?ref=x",
+             "http://a.com/adult-education", "http://a.com/home-loans/buy", "http://a.com/pharmacy/prescriptions",
+             "http://essex.com/scunthorpe", "http://a.com/bet/bets", "http://a.com/loan/loans"]
+    assert [v[3] for v in verdicts(spark, unwanted + clean)] == ["block"] * len(unwanted) + ["allow"] * len(clean)
+
+
 def test_no_urls(spark):
     assert verdicts(spark, []) == []
