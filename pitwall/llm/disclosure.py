@@ -7,7 +7,10 @@ from the whole corpus: the pointwise mutual information of word and entity,
 as a share of the information that the entity holds. A share of 1 means that
 the word never occurs without the entity. Words above one threshold are
 generalised, above a higher one removed. Copies of one passage are no evidence
-of their own, so a pair must occur in several different contexts.
+of their own, and beside an entity that occurs once every rare word seems to
+belong to it. So a pair must occur in several different contexts, or the word
+must be a name by its form: capitalised, or part of the address. For other words
+the share is weighted by how often they stand near personal data of any kind.
 """
 
 from __future__ import annotations
@@ -38,12 +41,14 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 CONTEXT_CHARS = 200
 CONTEXT_WORDS = 8
 MIN_CONTEXTS = 3
+MIN_ENTITIES = 2
+MIN_PART = 4  # letters of a word looked for in an address
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 MAX_COUNTED = 300_000
 
 SPAN = "struct<kind: string, start: long, end: long>"
-NEAR = "struct<entity: long, term: string, start: long, end: long, context: long>"
+NEAR = "struct<entity: long, term: string, start: long, end: long, context: long, named: boolean>"
 
 
 def luhn(digits: str) -> bool:
@@ -80,6 +85,12 @@ def term_of(word: str) -> str:
     return word.strip(string.punctuation).lower()
 
 
+def is_name(word: str, address: str) -> bool:
+    """Whether a word is written like a name or stands in the local part of ``address``."""
+    bare = word.strip(string.punctuation)
+    return bare[:1].isupper() or len(bare) >= MIN_PART and bare.lower() in address.rpartition("@")[0]
+
+
 def words_near(text: str, spans: list[tuple[str, int, int]]) -> Iterator[dict]:
     """The words around each span that are no personal data themselves."""
     taken = sorted((start, end) for _, start, end in spans)
@@ -93,7 +104,8 @@ def words_near(text: str, spans: list[tuple[str, int, int]]) -> Iterator[dict]:
                 if term_of(text[s:e]) and not any(a < e and s < b for a, b in taken[:1000])]
         context = xxhash.xxh64_intdigest(" ".join(text[s:e] for s, e in near)) - (1 << 63)
         for s, e in near:
-            yield {"entity": entity, "term": term_of(text[s:e]), "start": s, "end": e, "context": context}
+            yield {"entity": entity, "term": term_of(text[s:e]), "start": s, "end": e, "context": context,
+                   "named": is_name(text[s:e], value)}
 
 
 def find_in_documents(docs: DataFrame) -> DataFrame:
@@ -101,7 +113,8 @@ def find_in_documents(docs: DataFrame) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("row_key", pa.int64()),
                         ("base", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))),
                         ("near", pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.string()), ("start", pa.int64()),
-                                                     ("end", pa.int64()), ("context", pa.int64())])))])
+                                                     ("end", pa.int64()), ("context", pa.int64()),
+                                                     ("named", pa.bool_())])))])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,13 +167,19 @@ def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     near = found.where(F.size("near") > 0).select("row_key", F.explode("near").alias("w")).select("row_key", "w.*")
     entities = near.groupBy("entity").agg(F.count_distinct("row_key").alias("entity_docs"))
     pairs = (near.groupBy("entity", "term").agg(F.count_distinct("row_key").alias("both"),
-                                                F.count_distinct("context").alias("contexts"))
-             .where(F.col("contexts") >= MIN_CONTEXTS))
+                                                F.count_distinct("context").alias("contexts"),
+                                                F.max("named").alias("named")))
+    # One entity for each document, so that near copies of a passage count as one.
+    anywhere = (near.groupBy("term", "row_key").agg(F.min("entity").alias("entity"))
+                .groupBy("term").agg(F.count("*").alias("near_docs"), F.count_distinct("entity").alias("entities")))
     total = F.lit(float(max(2, found.count())))
     information = F.log(total / F.col("entity_docs"))
     mutual = F.log(F.col("both") * total / (F.col("entity_docs") * F.greatest("term_docs", "both")))
-    return (pairs.join(entities, "entity").join(document_frequencies(docs), "term")
-            .withColumn("disclosure", F.when(information > 0, mutual / information).otherwise(0.0))
+    weight = (F.when((F.col("contexts") >= MIN_CONTEXTS) | F.col("named"), 1.0)
+              .when(F.col("entities") >= MIN_ENTITIES, F.col("near_docs") / F.greatest("term_docs", "near_docs"))
+              .otherwise(0.0))
+    return (pairs.join(entities, "entity").join(anywhere, "term").join(document_frequencies(docs), "term")
+            .withColumn("disclosure", F.when(information > 0, weight * mutual / information).otherwise(0.0))
             .where(F.col("disclosure") >= GENERALISE_FROM).select("entity", "term", "disclosure"))
 
 

@@ -66,6 +66,26 @@ def test_revealing_words_are_found_and_replaced(spark):
             assert (text, n_chars) == next((r[1], r[3]) for r in rows if r[0] == doc_id)
 
 
+def revealed(docs):
+    """The words found to reveal personal data, by document."""
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    return {r.doc_id: [texts[r.doc_id][t.start:t.end] for t in r.terms] for r in find_disclosures(docs).collect() if r.terms}
+
+
+def test_names_beside_rare_entities(spark):
+    # Invented people, addresses and numbers that occur once or twice, among common words.
+    rows = [(i, "please write or call the office about this and that", "x", 1) for i in range(200)]
+    rows += [(300, "please write the Grumbold about this g.b@mail.example or call", "x", 1),
+             (301, "write or call zimmerlin at p.zimmerlin@mail.example about that", "x", 1),
+             (302, "call the office quibbley +49 30 1234567 about this", "x", 1),
+             (303, "write quibbley about that or this to q@mail.example please", "x", 1),
+             (304, "please call Vantongeren about this 10.20.30.40 and that", "x", 1),
+             (305, "the office or Vantongeren write 10.20.30.40 please", "x", 1),
+             (306, "call unusually often +49 30 7654321 please", "x", 1)]
+    assert revealed(spark.createDataFrame(rows, SCHEMA)) == {
+        300: ["Grumbold"], 301: ["zimmerlin"], 302: ["quibbley"], 303: ["quibbley"], 304: ["Vantongeren"], 305: ["Vantongeren"]}
+
+
 def test_digest_of_all_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
