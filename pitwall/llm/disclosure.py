@@ -11,14 +11,16 @@ of their own, and beside an entity that occurs once every rare word seems to
 belong to it. So a pair must occur in several different contexts, or the word
 must be a name by its form: capitalised, or part of the address. For other words
 the share is weighted by how often they stand near personal data of any kind.
+Revealing words are then looked up in every whole text.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 import xxhash
@@ -34,8 +36,6 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Holds for every text with personal data, and for some without.
-MAY_HOLD = r"@|\+[0-9]|[0-9]\.[0-9]|[0-9]([ -]?[0-9]){15}"
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 CONTEXT_CHARS = 200
@@ -46,6 +46,7 @@ MIN_PART = 4  # letters of a word looked for in an address
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 MAX_COUNTED = 300_000
+MARKS = 1 << 26
 
 SPAN = "struct<kind: string, start: long, end: long>"
 NEAR = "struct<entity: long, term: string, start: long, end: long, context: long, named: boolean>"
@@ -183,19 +184,81 @@ def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
             .where(F.col("disclosure") >= GENERALISE_FROM).select("entity", "term", "disclosure"))
 
 
+def marks(numbers: DataFrame) -> bytes:
+    """A bit for each number (modulo ``MARKS``) in the only column, so its size does not grow with the rows."""
+    place = F.pmod(F.col(numbers.columns[0]), F.lit(MARKS)) + 1
+    rows = (numbers.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+    out = bytearray(MARKS // 8)
+    for bucket, bits in rows:
+        out[(bucket - 1) * len(bits):bucket * len(bits)] = bits
+    return bytes(out)
+
+
+def is_marked(number: int, bits: bytes) -> bool:
+    place = number % MARKS
+    return bool(bits[place >> 3] >> (place & 7) & 1)
+
+
+class MarkedWords(dict):
+    """Whether the term of a word is marked, remembered for each word."""
+
+    def __init__(self, bits: bytes):
+        super().__init__()
+        self.bits = bits
+
+    def __missing__(self, word: str) -> bool:
+        if len(self) >= MAX_COUNTED:
+            self.clear()
+        found = self[word] = is_marked(crc32(term_of(word).encode()), self.bits)
+        return found
+
+
+def look_up(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``row_key, disclosure, spans``: where each of ``terms`` stands in the whole texts, except within personal data.
+
+    Marks leave out nearly all other words before the join, which is exact.
+    """
+    bits = marks(terms.select(F.crc32("term")))
+    schema = pa.schema([("row_key", pa.int64()), ("term", pa.string()),
+                        ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = MarkedWords(bits)
+        for batch in batches:
+            rows = []
+            for key, value in zip(batch.column("row_key").to_pylist(), batch.column("text")):
+                text = (value.as_py() or b"").decode("utf-8", "replace")
+                words = set(filter(marked.__getitem__, set(text.translate(BLANKS).split(" "))))
+                if not words:
+                    continue
+                taken, places = sorted((s, e) for _, s, e in find_personal_data(text)), defaultdict(list)
+                for m in WORD.finditer(text):
+                    if m.group() in words and not any(a < m.end() and m.start() < b for a, b in taken):
+                        places[term_of(m.group())].append({"start": m.start(), "end": m.end()})
+                rows += [{"row_key": key, "term": term, "spans": spans} for term, spans in places.items()]
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    return (docs.select(row_key().alias("row_key"), as_bytes())
+            .mapInArrow(find, "row_key long, term string, spans array<struct<start: long, end: long>>")
+            .join(terms, "term").select("row_key", "disclosure", "spans"))
+
+
 def find_disclosures(docs: DataFrame) -> DataFrame:
     """``doc_id, row_key, base, terms`` for every row of ``docs``.
 
     Takes ``doc_id, text``; other columns are ignored. ``base`` lists the
-    personal data found by form, ``terms`` the words near it that reveal it, with
-    their ``disclosure``. Null and empty texts hold neither. Repeated rows get
-    the same result and count once as evidence.
+    personal data found by form, ``terms`` every occurrence of a word that
+    reveals personal data of the corpus, with its highest ``disclosure``. Null
+    and empty texts hold neither. Repeated rows get the same result and count
+    once as evidence.
     """
     found = stored(find_in_documents(docs))
-    near = found.where(F.size("near") > 0).select("row_key", F.explode("near").alias("w")).select("row_key", "w.*")
-    terms = (near.join(disclosing_terms(found, docs), ["entity", "term"])
-             .groupBy("row_key", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-             .groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms")))
+    revealing = stored(disclosing_terms(found, docs).groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+    spans = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
+                                                    F.col("disclosure").alias("disclosure")))
+    terms = (look_up(docs, revealing).groupBy("row_key")
+             .agg(F.sort_array(F.flatten(F.collect_set(spans))).alias("terms")))
     return (found.select("doc_id", "row_key", "base").join(terms, "row_key", "left")
             .withColumn("terms", F.coalesce("terms", F.array().cast(
                 "array<struct<start: long, end: long, disclosure: double>>"))))
@@ -209,7 +272,7 @@ def written(spans: Column, kind: Column | None = None) -> Column:
 
 def redact(text, base, terms):
     """Personal data becomes its kind in brackets; revealing words are generalised or removed."""
-    if not base:
+    if base is None:
         return text
     cuts = [(s["start"], s["end"], f"[{s['kind'].upper()}]") for s in base]
     cuts += [(t["start"], t["end"], "" if t["disclosure"] >= REMOVE_FROM else "[TERM]") for t in terms]
@@ -225,10 +288,12 @@ def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and the words that reveal it replaced in ``text``.
 
     All rows and columns stay; ``n_chars``, if present, follows the new text.
-    Only texts that may hold personal data are joined with what was found.
+    Only texts marked as having something to replace are joined with what was found.
     """
-    suspect = F.coalesce(F.col("text").rlike(MAY_HOLD), F.lit(False))
-    found = find_disclosures(docs).where(F.size("base") > 0).dropDuplicates(["row_key"]).drop("doc_id")
+    found = stored(find_disclosures(docs).where((F.size("base") > 0) | (F.size("terms") > 0))
+                   .dropDuplicates(["row_key"]).drop("doc_id"))
+    bits = marks(found.select("row_key"))
+    suspect = F.udf(lambda key: is_marked(key, bits), "boolean")(row_key())
     clean = F.udf(redact, "string")
     joined = (docs.where(suspect).select(row_key().alias("row_key"), F.struct("*").alias("doc"))
               .join(found, "row_key", "left").withColumn("clean_text", clean("doc.text", "base", "terms")))

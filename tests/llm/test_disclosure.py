@@ -86,6 +86,18 @@ def test_names_beside_rare_entities(spark):
         300: ["Grumbold"], 301: ["zimmerlin"], 302: ["quibbley"], 303: ["quibbley"], 304: ["Vantongeren"], 305: ["Vantongeren"]}
 
 
+def test_revealing_words_are_replaced_in_every_text(spark):
+    # An invented person, named beside their address, far from it and in a text without it.
+    filler = "please write or call the office about this and that " * 40
+    rows = [(i, filler, "x", 1) for i in range(200)]
+    rows += [(300, f"write Grumbold g.b@mail.example {filler}so says Grumbold, and", "x", 1), (301, "ask (grumbold) about this", "x", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert revealed(docs) == {300: ["Grumbold", "Grumbold,"], 301: ["(grumbold)"]}
+    clean = {r.doc_id: (r.text, r.n_chars) for r in sanitise(docs).collect()}
+    assert len(clean) == len(rows) and clean[0] == (filler, 1)
+    assert "rumbold" not in clean[300][0] + clean[301][0] and clean[301] == ("ask [TERM] about this", 21)
+
+
 def test_digest_of_all_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
