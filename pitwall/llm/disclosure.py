@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from zlib import crc32
@@ -86,6 +87,23 @@ def term_of(word: str) -> str:
     return word.strip(string.punctuation).lower()
 
 
+class Taken:
+    """The parts of a text that are personal data, joined where they overlap or touch."""
+
+    def __init__(self, spans: list[tuple[str, int, int]]):
+        self.starts, self.ends = [], []
+        for start, end in sorted((start, end) for _, start, end in spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
 def is_name(word: str, address: str) -> bool:
     """Whether a word is written like a name or stands in the local part of ``address``."""
     bare = word.strip(string.punctuation)
@@ -94,7 +112,7 @@ def is_name(word: str, address: str) -> bool:
 
 def words_near(text: str, spans: list[tuple[str, int, int]]) -> Iterator[dict]:
     """The words around each span that are no personal data themselves."""
-    taken = sorted((start, end) for _, start, end in spans)
+    taken = Taken(spans)
     for kind, start, end in spans:
         value = text[start:end].lower() if kind in ("email", "ip") else re.sub("[^0-9]", "", text[start:end])
         entity = xxhash.xxh64_intdigest(f"{kind}:{value}") - (1 << 63)
@@ -102,7 +120,7 @@ def words_near(text: str, spans: list[tuple[str, int, int]]) -> Iterator[dict]:
         before = [m.span() for m in WORD.finditer(text, low, start) if m.start() > low or not low][-CONTEXT_WORDS:]
         after = [m.span() for m in WORD.finditer(text, end, high) if m.end() < high][:CONTEXT_WORDS]
         near = [(s, e) for s, e in before + after
-                if term_of(text[s:e]) and not any(a < e and s < b for a, b in taken[:1000])]
+                if term_of(text[s:e]) and not taken.overlaps(s, e)]
         context = xxhash.xxh64_intdigest(" ".join(text[s:e] for s, e in near)) - (1 << 63)
         for s, e in near:
             yield {"entity": entity, "term": term_of(text[s:e]), "start": s, "end": e, "context": context,
@@ -232,9 +250,9 @@ def look_up(docs: DataFrame, terms: DataFrame) -> DataFrame:
                 words = set(filter(marked.__getitem__, set(text.translate(BLANKS).split(" "))))
                 if not words:
                     continue
-                taken, places = sorted((s, e) for _, s, e in find_personal_data(text)), defaultdict(list)
+                taken, places = Taken(find_personal_data(text)), defaultdict(list)
                 for m in WORD.finditer(text):
-                    if m.group() in words and not any(a < m.end() and m.start() < b for a, b in taken):
+                    if m.group() in words and not taken.overlaps(*m.span()):
                         places[term_of(m.group())].append({"start": m.start(), "end": m.end()})
                 rows += [{"row_key": key, "term": term, "spans": spans} for term, spans in places.items()]
             yield pa.RecordBatch.from_pylist(rows, schema=schema)

@@ -5,7 +5,7 @@ import os
 import random
 import re
 
-from pitwall.llm.disclosure import find_disclosures, find_personal_data, luhn, sanitise
+from pitwall.llm.disclosure import find_disclosures, find_personal_data, luhn, sanitise, words_near
 from pitwall.llm.jobs import personal_data
 
 SCHEMA = "doc_id long, text string, base string, n_chars int"
@@ -98,6 +98,12 @@ def test_revealing_words_are_replaced_in_every_text(spark):
     assert "rumbold" not in clean[300][0] + clean[301][0] and clean[301] == ("ask [TERM] about this", 21)
 
 
+def test_personal_data_is_no_word_near_other_data():
+    # A made-up contact list.
+    text = " ".join(f"and n{i}@mail.example 10.0.{i // 250}.{i % 250}" for i in range(1500))
+    assert {w["term"] for w in words_near(text, find_personal_data(text))} == {"and"}
+
+
 def test_digest_of_all_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
