@@ -18,10 +18,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +51,12 @@ def names(codes: np.ndarray, length: int) -> np.ndarray:
 
 
 def word_codes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(crc32, words), np.uint32, len(words))
+    """64 bits for each word, as shorter codes are equal for some of the many ids in a large corpus."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def mixed(codes: np.ndarray) -> np.ndarray:
-    out = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(FACTOR)
+    out = (codes + np.uint64(1)) * np.uint64(FACTOR)
     return out ^ (out >> np.uint64(29))
 
 
@@ -159,7 +160,7 @@ def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def search_subtree(table: pa.Table) -> pa.RecordBatch:
     """Runs of words (by row) whose windows start earlier in the corpus, among segments of whole key groups."""
     doc, row_key, start = (table.column(name).to_numpy() for name in ("doc", "row_key", "start"))
-    words = [np.frombuffer(w.as_py(), np.uint32) for w in table.column("words")]
+    words = [np.frombuffer(w.as_py(), np.uint64) for w in table.column("words")]
     sizes = np.array([len(w) for w in words])
     leaves = sizes - WINDOW + 1
     firsts = np.cumsum(sizes) - sizes
@@ -191,7 +192,7 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         waiting.append(batch)
-        size += batch.column("words").nbytes // 4
+        size += batch.column("words").nbytes // 8
         if size > GROUP_WORDS:
             table = pa.Table.from_batches(waiting)
             keys = table.column("key").to_numpy()
@@ -199,7 +200,7 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if whole:
                 yield search_subtree(table.slice(0, whole))
                 table = table.slice(whole)
-                waiting, size = table.combine_chunks().to_batches(), table.column("words").nbytes // 4
+                waiting, size = table.combine_chunks().to_batches(), table.column("words").nbytes // 8
     if waiting:
         yield search_subtree(pa.Table.from_batches(waiting))
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from zlib import crc32
 
 import numpy as np
 
@@ -58,6 +59,13 @@ def test_repeated_rows_stay(spark):
     assert sorted((r.doc_id, r.n_removed) for r in remove_repeats(docs).collect()) == [(5, 0), (5, 0), (6, 50)]
 
 
+def test_words_with_equal_checksums_differ(spark):
+    assert crc32(b"plumless") == crc32(b"buckeroo")
+    around = " ".join(map(str, range(19)))
+    docs = spark.createDataFrame([(i, f"{around} {word} {around}", "", 1) for i, word in enumerate(["plumless", "buckeroo"])], SCHEMA)
+    assert sorted((r.doc_id, r.n_removed) for r in remove_repeats(docs).collect()) == [(0, 0), (1, 0)]
+
+
 def test_landed_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
