@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import disclosure, mixing, neighbours, packing, quality_rules, repeats, simhash, toxicity, url_filter, warc
+from pitwall.llm import disclosure, mixing, neighbours, packing, quality_rules, repeats, secrets, simhash
+from pitwall.llm import toxicity, url_filter, warc
 from pitwall.llm.tables import read
 from pitwall.session import new_work_dir
 
@@ -84,3 +85,13 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     folder = new_work_dir(spark, "archives")
     warc.write_archives(read(spark, root, "pages"), folder)
     return warc.read_archives(spark, folder)
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, told apart into live ones and widely copied examples."""
+    found, all_ = secrets.find_secrets(read(spark, root, "documents")), F.col("secrets")
+    base = F.filter(all_, lambda s: s["kind"].isin(*secrets.KINDS))
+    counts = [F.size(F.filter(all_, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS]
+    return found.select("doc_id", *counts, F.sha2(secrets.written(base).cast("binary"), 256).alias("base_sha256"),
+                        secrets.written(all_).alias("spans"),
+                        secrets.written(F.filter(all_, lambda s: s["live"])).alias("live"))
