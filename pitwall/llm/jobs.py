@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import disclosure, mixing, neighbours, packing, quality_rules, repeats, secrets, simhash
-from pitwall.llm import toxicity, url_filter, warc
+from pitwall.llm import disclosure, mixing, neighbours, packing, phrases, quality_rules, repeats
+from pitwall.llm import secrets, simhash, toxicity, url_filter, warc
 from pitwall.llm.tables import read
 from pitwall.session import new_work_dir
 
@@ -95,3 +95,8 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(secrets.written(base).cast("binary"), 256).alias("base_sha256"),
                         secrets.written(all_).alias("spans"),
                         secrets.written(F.filter(all_, lambda s: s["live"])).alias("live"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.mine_phrases(read(spark, root, "documents"))
