@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.disclosure import MARKS, marks
+from pitwall.llm.disclosure import MARKS, is_marked, marks
 from pitwall.llm.tables import stored
 
 MIN_COUNT = 10
@@ -41,8 +41,8 @@ TILE_BITS = 9
 CELLS = 1 << 2 * TILE_BITS
 ID_BITS = 21  # three numbers fit into one of 63 bits
 ID_MASK = (1 << ID_BITS) - 1
-MAX_WORDS = 1 << 20
-BUFFER = 4_000_000
+MAX_WORDS = 1 << 19
+BUFFER = 3_000_000
 PARTS = 64
 
 
@@ -56,7 +56,7 @@ class Vocabulary:
     of their first occurrence. Words not in ``frequent`` (marked by checksum) have none."""
 
     def __init__(self, top: list[tuple[str, bytes]] = (), frequent: bytes | None = None):
-        self.top, self.frequent = top, None if frequent is None else np.frombuffer(frequent, np.uint8)
+        self.top, self.frequent = top, frequent
         self.reset()
 
     def reset(self) -> None:
@@ -91,7 +91,7 @@ class Language(dict):
         all_ = self.vocabulary
         all_.known += 1
         check = crc32(self.lang.encode() + b" " + word)
-        if all_.frequent is not None and not marked(np.array([check]), all_.frequent)[0]:
+        if all_.frequent is not None and not is_marked(check, all_.frequent):
             self[word] = RARE
             return RARE
         all_.words.append(word)
