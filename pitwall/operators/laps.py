@@ -7,7 +7,9 @@ the single place where that is resolved; every lap-based report starts there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import nan_to_null
@@ -47,6 +49,12 @@ def session_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame, sess
     return latest_versions(candidates).withColumn("lap_number", F.col("lap_number").cast("int"))
 
 
+def version_order() -> list[Column]:
+    """The valid one of several versions of a lap comes first."""
+    return [F.col("recorded_at").desc(), F.col("lap_time_ms").desc_nulls_last(), F.col("position").desc_nulls_last(),
+            *[F.col(c).desc_nulls_last() for c in _VERSION_TIE_BREAK]]
+
+
 def latest_versions(laps: DataFrame) -> DataFrame:
     """The valid version of every lap of one session per event; laps without a number are left out.
 
@@ -60,13 +68,34 @@ def latest_versions(laps: DataFrame) -> DataFrame:
                   .withColumn("position", nan_to_null(F.col("position")))
                   .where(F.col("lap_number").isNotNull())
                   .repartition("event_id", "driver_id"))
-    order = [F.col("recorded_at").desc(), F.col("lap_time_ms").desc_nulls_last(),
-             F.col("position").desc_nulls_last()]
-    order += [F.col(c).desc_nulls_last() for c in _VERSION_TIE_BREAK]
-    version = Window.partitionBy("event_id", "driver_id", "lap_number").orderBy(*order)
+    version = Window.partitionBy("event_id", "driver_id", "lap_number").orderBy(*version_order())
     return candidates.withColumn("_version", F.row_number().over(version)).where(F.col("_version") == 1).drop("_version")
 
 
+def lap_history(laps: DataFrame) -> DataFrame:
+    """Every version of every lap of all sessions, with the time span in which it was the current one.
+
+    ``valid_to`` is null for the latest version. Of rows that arrived at the
+    same moment, the valid one counts. NaN becomes null.
+    """
+    lap = ["event_id", "session", "driver_id", "lap_number"]
+    candidates = (laps.withColumns({name: nan_to_null(F.col(name)) for name in ("lap_number", "position")})
+                  .where(F.col("lap_number").isNotNull()).repartition("event_id", "driver_id"))
+    first = F.row_number().over(Window.partitionBy(*lap, "recorded_at").orderBy(*version_order()))
+    in_time = Window.partitionBy(*lap).orderBy("recorded_at")
+    versions = (candidates.withColumn("_choice", first).where("_choice = 1")
+                .withColumns({"version": F.row_number().over(in_time), "valid_to": F.lead("recorded_at").over(in_time)}))
+    return versions.select(
+        "event_id", "session", "driver_id", F.col("lap_number").cast("int").alias("lap_number"), "version", "car_number",
+        "driver_code", nan_to_null(F.col("stint")).alias("stint"), "compound", nan_to_null(F.col("tyre_life")).alias("tyre_life"),
+        "lap_time_ms", "position", "pit_in", "pit_out", "track_status", "deleted", F.col("recorded_at").alias("valid_from"), "valid_to")
+
+
+def laps_known_at(history: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The lap table as it was known at ``moment``: the version of each lap that was current then."""
+    return history.where((F.col("valid_from") <= F.lit(moment)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment))))
+
+
 def non_entrant_laps(laps: DataFrame, calendar: DataFrame, entrants: DataFrame) -> DataFrame:
     """Race laps of drivers absent from the race's entrant list, counted as stored."""
     return (race_session_laps(laps, calendar)

@@ -209,3 +209,23 @@ def frequent_drivers(clean_laps: DataFrame, min_share: float = 0.01) -> DataFram
     total = per_driver.agg(F.sum("laps").alias("_total"))
     return (per_driver.crossJoin(F.broadcast(total)).where(F.col("laps") >= min_share * F.col("_total"))
             .select("driver_id", "laps", (F.col("laps") / F.col("_total")).alias("share")))
+
+
+CUBE_COLUMNS = ("series", "year", "circuit", "compound")
+
+
+def season_cube(laps: DataFrame, calendar: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Race laps and distinct drivers for every subset of series, year, circuit and compound.
+
+    Laps are read once, into a count and a sketch of the drivers for each full
+    combination. The sixteen totals then merge these few rows instead of
+    counting the laps again. Sketches are exact while drivers are few.
+    """
+    cells = (laps.join(calendar.select("event_id", "series", "year", "circuit"), "event_id").groupBy(*CUBE_COLUMNS)
+             .agg(F.count("*").alias("laps"), F.hll_sketch_agg("driver_id", F.lit(lg_k)).alias("sketch")))
+    totals = (cells.cube(*CUBE_COLUMNS)
+              .agg(F.sum("laps").alias("laps"), F.hll_union_agg("sketch").alias("sketch"), F.grouping_id().alias("left_out")))
+    named = F.concat_ws("+", *[F.when(F.getbit("left_out", F.lit(len(CUBE_COLUMNS) - 1 - place)) == 0, F.lit(name))
+                               for place, name in enumerate(CUBE_COLUMNS)])
+    return (totals.where("laps > 0")
+            .select(named.alias("mix"), *CUBE_COLUMNS, "laps", F.hll_sketch_estimate("sketch").alias("drivers")))

@@ -14,10 +14,11 @@ from pitwall.operators import calendar as cal
 from pitwall.operators import entry_lists as el
 from pitwall.operators import features as feat
 from pitwall.operators import laps as lap_ops
-from pitwall.operators import manual
+from pitwall.operators import manual, race_clock
 from pitwall.operators import reports as rep
 from pitwall.operators import season
 from pitwall.operators import stints as st
+from pitwall.operators import tyre_sets
 from pitwall.plans.race_data import RaceData
 from pitwall.sources.tables import RaceTables
 
@@ -245,6 +246,35 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
     return rep.classification_report(feat.race_results(data.stints), data.races)
 
 
+def season_cube(spark: SparkSession, root: str) -> DataFrame:
+    data = RaceData(spark, root)
+    return rep.season_cube(data.clean_laps, data.calendar)
+
+
+# Laps over time
+
+
+def laps_as_known(spark: SparkSession, root: str) -> DataFrame:
+    return lap_ops.lap_history(RaceTables(spark, root).laps)
+
+
+def gap_to_car_ahead(spark: SparkSession, root: str) -> DataFrame:
+    return race_clock.gap_to_car_ahead(race_clock.race_clock(RaceData(spark, root).clean_laps))
+
+
+def close_fights(spark: SparkSession, root: str, limit_ms: int = race_clock.FIGHT_LIMIT_MS) -> DataFrame:
+    return race_clock.close_fights(race_clock.race_clock(RaceData(spark, root).clean_laps), limit_ms)
+
+
+def tyre_cliff(spark: SparkSession, root: str) -> DataFrame:
+    return tyre_sets.tyre_cliff(RaceData(spark, root).session_laps())
+
+
+def stint_survival(spark: SparkSession, root: str) -> DataFrame:
+    data = RaceData(spark, root)
+    return tyre_sets.stint_survival(data.session_laps(), data.calendar)
+
+
 # Hand-keyed sheets
 
 

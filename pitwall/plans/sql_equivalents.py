@@ -391,6 +391,99 @@ LAP_FEED_AUDIT = """SELECT event_id, session, count(*) AS rows, count(DISTINCT d
        max(recorded_at) AS last_recorded_at
 FROM laps GROUP BY event_id, session"""
 
+CLOCK_CTE = """driver_laps AS (
+  SELECT *, lap_number - count(lap_time_ms) OVER so_far AS lost, coalesce(sum(lap_time_ms) OVER so_far, 0) AS known_ms
+  FROM race_laps WHERE lap_number >= 1
+  WINDOW so_far AS (PARTITION BY event_id, driver_id ORDER BY lap_number)),
+typical AS (
+  SELECT event_id, driver_id, list_sort(list(lap_time_ms))[(count(*) + 1) // 2] AS lap_ms
+  FROM race_laps WHERE lap_number >= 1 AND lap_time_ms IS NOT NULL GROUP BY event_id, driver_id),
+clock AS (
+  SELECT event_id, driver_id, lap_number, CAST(known_ms + lost * t.lap_ms AS BIGINT) AS elapsed_ms, lost > 0 AS estimated
+  FROM driver_laps LEFT JOIN typical t USING (event_id, driver_id))"""
+
+_CLOCK = with_ctes(RACES, RACE_LAPS_CTE, CLOCK_CTE)
+
+GAP_TO_CAR_AHEAD = _CLOCK + """, crossings AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY elapsed_ms, lap_number DESC, driver_id) AS place
+  FROM clock WHERE elapsed_ms IS NOT NULL),
+ahead AS (
+  SELECT c.event_id, c.driver_id, c.lap_number, max(o.place) AS place
+  FROM crossings c JOIN crossings o ON o.event_id = c.event_id AND o.place < c.place AND o.driver_id <> c.driver_id
+  GROUP BY ALL)
+SELECT c.event_id, c.driver_id, c.lap_number, c.elapsed_ms, c.estimated, o.driver_id AS ahead_driver_id,
+       o.lap_number AS ahead_lap_number, c.elapsed_ms - o.elapsed_ms AS gap_ms
+FROM clock c LEFT JOIN ahead a USING (event_id, driver_id, lap_number)
+LEFT JOIN crossings o ON o.event_id = a.event_id AND o.place = a.place"""
+
+LIVE_RACE_ORDER = _CLOCK + """, latest AS (
+  SELECT event_id, driver_id, lap_number AS last_lap, elapsed_ms FROM clock
+  QUALIFY row_number() OVER (PARTITION BY event_id, driver_id ORDER BY lap_number DESC) = 1),
+placed AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY event_id ORDER BY last_lap DESC, elapsed_ms NULLS LAST, driver_id) AS INTEGER)
+            AS position FROM latest)
+SELECT p.event_id, p.driver_id, p.position, p.last_lap, p.elapsed_ms, l.last_lap - p.last_lap AS laps_down,
+       CASE WHEN l.last_lap = p.last_lap THEN p.elapsed_ms - l.elapsed_ms END AS gap_ms
+FROM placed p JOIN placed l ON l.event_id = p.event_id AND l.position = 1"""
+
+CLOSE_FIGHTS = _CLOCK + """, close AS (
+  SELECT a.event_id, a.driver_id AS driver_a, b.driver_id AS driver_b, a.lap_number, abs(a.elapsed_ms - b.elapsed_ms) AS apart,
+         a.elapsed_ms <= b.elapsed_ms AS a_leads, least(a.elapsed_ms, b.elapsed_ms) AS low, greatest(a.elapsed_ms, b.elapsed_ms) AS high
+  FROM clock a JOIN clock b ON a.event_id = b.event_id AND a.lap_number = b.lap_number AND a.driver_id < b.driver_id
+  WHERE abs(a.elapsed_ms - b.elapsed_ms) <= 1000),
+marked AS (
+  SELECT *, lag(lap_number) OVER w = lap_number - 1 AND lag(a_leads) OVER w <> a_leads AS swapped,
+         lap_number - row_number() OVER w AS spell
+  FROM close WINDOW w AS (PARTITION BY event_id, driver_a, driver_b ORDER BY lap_number)),
+spells AS (
+  SELECT event_id, driver_a, driver_b, min(lap_number) AS first_lap, max(lap_number) AS last_lap, min(apart) AS closest_ms,
+         count(*) FILTER (WHERE swapped) AS swaps, arg_min(low, lap_number) AS start_ms, arg_max(high, lap_number) AS end_ms
+  FROM marked GROUP BY event_id, driver_a, driver_b, spell)
+SELECT s.*, (SELECT count(*) - 1 FROM spells o
+             WHERE o.event_id = s.event_id AND o.start_ms <= s.end_ms AND o.end_ms >= s.start_ms) AS other_fights
+FROM spells s"""
+
+STINT_SURVIVAL = with_ctes(RACES, RACE_LAPS_CTE) + """, set_laps AS (
+  SELECT event_id, driver_id, CAST(lap_number AS INTEGER) AS lap_number, compound, CAST(stint AS INTEGER) AS stint FROM versions
+  WHERE version = 1 AND stint IS NOT NULL AND lower(CAST(stint AS VARCHAR)) NOT IN ('nan', '-nan')),
+sets AS (
+  SELECT event_id, driver_id, stint, max(lap_number) - min(lap_number) + 1 AS n,
+         arg_min(compound, lap_number) FILTER (WHERE compound IS NOT NULL) AS compound,
+         max(stint) OVER (PARTITION BY event_id, driver_id) > stint AS changed
+  FROM set_laps GROUP BY event_id, driver_id, stint),
+lengths AS (
+  SELECT series, compound, n, count(*) AS ended, count(*) FILTER (WHERE changed) AS changed
+  FROM sets JOIN races USING (event_id) WHERE compound IS NOT NULL GROUP BY series, compound, n),
+risk AS (
+  SELECT *, CAST(sum(ended) OVER (PARTITION BY series, compound ORDER BY n DESC) AS BIGINT) AS at_risk FROM lengths)
+SELECT series, compound, n, at_risk, changed,
+       product(1 - changed / at_risk) OVER (PARTITION BY series, compound ORDER BY n) AS survival
+FROM risk"""
+
+LAPS_AS_KNOWN = """WITH cleaned AS (
+  SELECT * REPLACE (CASE WHEN lower(CAST(lap_number AS VARCHAR)) NOT IN ('nan', '-nan') THEN lap_number END AS lap_number,
+                    CASE WHEN lower(CAST(position AS VARCHAR)) NOT IN ('nan', '-nan') THEN position END AS position)
+  FROM laps),
+chosen AS (
+  SELECT * FROM cleaned WHERE lap_number IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY event_id, session, driver_id, lap_number, recorded_at
+    ORDER BY lap_time_ms DESC NULLS LAST, position DESC NULLS LAST, car_number DESC NULLS LAST, driver_code DESC NULLS LAST,
+             stint DESC NULLS LAST, compound DESC NULLS LAST, tyre_life DESC NULLS LAST, pit_in DESC NULLS LAST,
+             pit_out DESC NULLS LAST, track_status DESC NULLS LAST, deleted DESC NULLS LAST) = 1)
+SELECT event_id, session, driver_id, CAST(lap_number AS INTEGER) AS lap_number, CAST(row_number() OVER w AS INTEGER) AS version,
+       car_number, driver_code, CASE WHEN lower(CAST(stint AS VARCHAR)) NOT IN ('nan', '-nan') THEN stint END AS stint, compound,
+       CASE WHEN lower(CAST(tyre_life AS VARCHAR)) NOT IN ('nan', '-nan') THEN tyre_life END AS tyre_life, lap_time_ms, position,
+       pit_in, pit_out, track_status, deleted, recorded_at AS valid_from, lead(recorded_at) OVER w AS valid_to
+FROM chosen WINDOW w AS (PARTITION BY event_id, session, driver_id, lap_number ORDER BY recorded_at)"""
+
+SEASON_CUBE_EXACT = with_ctes(RACES, RACE_LAPS_CTE) + """SELECT
+       concat_ws('+', CASE WHEN grouping(c.series) = 0 THEN 'series' END, CASE WHEN grouping(c.year) = 0 THEN 'year' END,
+                 CASE WHEN grouping(c.circuit) = 0 THEN 'circuit' END, CASE WHEN grouping(l.compound) = 0 THEN 'compound' END) AS mix,
+       c.series, c.year, c.circuit, l.compound, count(*) AS laps, count(DISTINCT l.driver_id) AS drivers
+FROM race_laps l JOIN calendar c USING (event_id) GROUP BY CUBE (c.series, c.year, c.circuit, l.compound)
+HAVING count(*) > 0"""
+
 # Query name to the statement giving its result with default parameters.
 BY_QUERY = {
     "race_calendar": RACE_CALENDAR,
@@ -441,4 +534,9 @@ BY_QUERY = {
     "stream_stints": STINT_SUMMARY_KEYS_AND_VALUES,
     "stream_lap_audit": LAP_FEED_AUDIT,
     "stream_latest_entry_lists": LATEST_ENTRY_LISTS_NO_DEFAULT,
+    "gap_to_car_ahead": GAP_TO_CAR_AHEAD,
+    "close_fights": CLOSE_FIGHTS,
+    "stint_survival": STINT_SURVIVAL,
+    "laps_as_known": LAPS_AS_KNOWN,
+    "season_cube": SEASON_CUBE_EXACT,
 }
