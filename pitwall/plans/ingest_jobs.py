@@ -29,6 +29,8 @@ from pitwall.sources.tables import RaceTables
 
 log = logging.getLogger(__name__)
 
+WRITTEN = "_written"
+
 
 @dataclass
 class IngestReport:
@@ -76,13 +78,19 @@ def ingest_stints(spark: SparkSession, root: str, store_path: str | None = None)
 
 def resume_ingest(spark: SparkSession, root: str, store_path: str) -> DataFrame:
     """Restart an ingest that stopped part way: uncommitted races are written whole;
-    committed races are left as they are. The races written are logged, and the
-    newest run of the store's commit log holds them. Returns the store read back."""
+    committed races are left as they are. ``races_written`` lists what was redone.
+    Returns the store read back."""
     report = ingest(spark, root, store_path)
+    versions.write_version(report.written, os.path.join(store_path, WRITTEN))
     log.info("races written: %d, stints: %d", *report.written.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first())
     return report.store.read()
 
 
+def races_written(spark: SparkSession, store_path: str) -> DataFrame:
+    """``event_id, rows`` of the races that the latest resumed ingest wrote."""
+    return versions.read_current(spark, os.path.join(store_path, WRITTEN))
+
+
 def touched_races(laps: DataFrame, calendar: DataFrame, since) -> DataFrame:
     """Races with any race-session lap row recorded after ``since``."""
     return (laps.where((F.col("session") == cal.RACE_SESSION) & (F.col("recorded_at") > F.lit(since)))
@@ -123,7 +131,7 @@ def ingest_manual_sheets(spark: SparkSession, root: str, store_path: str | None
     store = StintStore(spark, path)
     versions.write_version(manual.quarantine_races(t.timing_sheets, t.calendar), os.path.join(path, "_quarantine"))
     names = cal.race_calendar(t.calendar).select("event_id", "year", "round", "event_name")
-    pending = names.select("event_id").join(store.current_versions().select("event_id"), "event_id", "left_anti")
+    pending = names.select("event_id").join(store.committed_races(), "event_id", "left_anti")
     stints = (manual.manual_stints(t.timing_sheets, t.calendar).join(pending, "event_id", "left_semi")
               .join(names, "event_id"))
     store.write_races(stints)

@@ -14,7 +14,7 @@ from pitwall.operators import calendar as cal
 from pitwall.operators import entry_lists as el
 from pitwall.operators import features as feat
 from pitwall.operators import laps as lap_ops
-from pitwall.operators import manual, race_clock
+from pitwall.operators import identities, manual, race_clock, ratings
 from pitwall.operators import reports as rep
 from pitwall.operators import season
 from pitwall.operators import stints as st
@@ -275,6 +275,18 @@ def stint_survival(spark: SparkSession, root: str) -> DataFrame:
     return tyre_sets.stint_survival(data.session_laps(), data.calendar)
 
 
+# Drivers
+
+
+def driver_ratings(spark: SparkSession, root: str) -> DataFrame:
+    clock = race_clock.race_clock(RaceData(spark, root).clean_laps)
+    return ratings.driver_ratings(race_clock.race_order(race_clock.latest_crossings(clock)))
+
+
+def driver_identities(spark: SparkSession, root: str) -> DataFrame:
+    return identities.driver_identities(RaceTables(spark, root).drivers)
+
+
 # Hand-keyed sheets
 
 

@@ -535,6 +535,7 @@ BY_QUERY = {
     "stream_lap_audit": LAP_FEED_AUDIT,
     "stream_latest_entry_lists": LATEST_ENTRY_LISTS_NO_DEFAULT,
     "gap_to_car_ahead": GAP_TO_CAR_AHEAD,
+    "live_race_order": LIVE_RACE_ORDER,
     "close_fights": CLOSE_FIGHTS,
     "stint_survival": STINT_SURVIVAL,
     "laps_as_known": LAPS_AS_KNOWN,
