@@ -31,8 +31,8 @@ END_OF_DOCUMENT = 1
 
 # How a byte-level tokenizer splits text before it merges bytes; no token crosses a split.
 SPLITS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-# Signs outside these ranges may count as letters in one library and not in another; texts
-# with such signs go through the tokenizer whole.
+# Signs outside these ranges may count as letters in one library and not in another. Texts with
+# such signs, or with the name of a special token, go through the tokenizer whole.
 UNSURE = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba-\xbb\xbf-\u052f\u2010-\u205e\u20a0-\u20bf]")
 MAX_KNOWN = 400_000
 
@@ -49,14 +49,15 @@ class TokenEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unsure = re.compile("|".join([UNSURE.pattern, *special]))
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # a letter stands for each byte
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if UNSURE.search(text) else SPLITS.findall(text) for text in texts]
+        split = [None if self.unsure.search(text) else SPLITS.findall(text) for text in texts]
         if len(self.known) > MAX_KNOWN:
             self.known.clear()
         new = set().union(*filter(None, split)).difference(self.known)

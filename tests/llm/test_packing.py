@@ -15,13 +15,14 @@ SCHEMA = "doc_id long, text string, ids string, tier string"
 
 def test_encoder_matches_the_tokenizer():
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     rng = random.Random(1)
     parts = ["the", " ", "  ", "\n", "Über", "'s", "12", "’", "!?", " ", "中文", "\U0001f600", "౜", "\t", "\x1c",
              "<|endoftext|>", "\x85"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(500)]
     expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert TokenEncoder(PATH).encode(texts) == expected
+    ids = np.frombuffer(TokenEncoder(PATH).encode(["a <|endoftext|> b"])[0], "<u4").tolist()
+    assert ids == [64, 220, tokenizer.token_to_id("<|endoftext|>"), 275]
 
 
 def check(rows, texts, tiers=(2048, 1024, 512, 256)):
