@@ -9,8 +9,10 @@ the word never occurs without the entity. Words above one threshold are
 generalised, above a higher one removed. Copies of one passage are no evidence
 of their own, and beside an entity that occurs once every rare word seems to
 belong to it. So a pair must occur in several different contexts, or the word
-must be a name by its form: capitalised, or part of the address. For other words
-the share is weighted by how often they stand near personal data of any kind.
+must be a name. Part of the address it stands by is one. A capital makes a name
+only within a sentence, if the corpus hardly writes the word small or without
+the entity, and if they met twice or the address holds its initial. For other
+words the share is weighted by how often they stand near personal data of any kind.
 Revealing words are then looked up in every whole text.
 """
 
@@ -23,10 +25,12 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType
 
 from pitwall.llm.tables import as_bytes, stored
 
@@ -43,14 +47,17 @@ CONTEXT_CHARS = 200
 CONTEXT_WORDS = 8
 MIN_CONTEXTS = 3
 MIN_ENTITIES = 2
+MIN_MEETINGS = 2
 MIN_PART = 4  # letters of a word looked for in an address
+CAPITAL, INITIAL, IN_ADDRESS = 1, 2, 3  # evidence that a word is a name
+SENTENCE_ENDS = ("", *".!?:;\n\r\u2026")
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 MAX_COUNTED = 300_000
 MARKS = 1 << 26
 
 SPAN = "struct<kind: string, start: long, end: long>"
-NEAR = "struct<entity: long, term: string, start: long, end: long, context: long, named: boolean>"
+NEAR = "struct<entity: long, term: string, start: long, end: long, context: long, name: int>"
 
 
 def luhn(digits: str) -> bool:
@@ -104,10 +111,16 @@ class Taken:
         return before > 0 and self.ends[before - 1] > start
 
 
-def is_name(word: str, address: str) -> bool:
-    """Whether a word is written like a name or stands in the local part of ``address``."""
-    bare = word.strip(string.punctuation)
-    return bare[:1].isupper() or len(bare) >= MIN_PART and bare.lower() in address.rpartition("@")[0]
+def name_evidence(text: str, start: int, end: int, address: str) -> int:
+    """How much a word is written like a name: part of the local part of ``address``, capitalised within
+    a sentence with its initial there, or only capitalised."""
+    bare, local = text[start:end].strip(string.punctuation), address.rpartition("@")[0]
+    if len(bare) >= MIN_PART and bare.lower() in local:
+        return IN_ADDRESS
+    before = text[max(0, start - 20):start].rstrip(" \t\"'([")
+    if not bare[:1].isupper() or before[-1:] in SENTENCE_ENDS:
+        return 0
+    return INITIAL if bare[0].lower() in re.split("[^a-z]", local) else CAPITAL
 
 
 def words_near(text: str, spans: list[tuple[str, int, int]]) -> Iterator[dict]:
@@ -124,7 +137,7 @@ def words_near(text: str, spans: list[tuple[str, int, int]]) -> Iterator[dict]:
         context = xxhash.xxh64_intdigest(" ".join(text[s:e] for s, e in near)) - (1 << 63)
         for s, e in near:
             yield {"entity": entity, "term": term_of(text[s:e]), "start": s, "end": e, "context": context,
-                   "named": is_name(text[s:e], value)}
+                   "name": name_evidence(text, s, e, value)}
 
 
 def find_in_documents(docs: DataFrame) -> DataFrame:
@@ -133,7 +146,7 @@ def find_in_documents(docs: DataFrame) -> DataFrame:
                         ("base", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))),
                         ("near", pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.string()), ("start", pa.int64()),
                                                      ("end", pa.int64()), ("context", pa.int64()),
-                                                     ("named", pa.bool_())])))])
+                                                     ("name", pa.int32())])))])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,25 +170,30 @@ def row_key() -> Column:
 
 
 def document_frequencies(docs: DataFrame) -> DataFrame:
-    """In how many documents each term of the corpus occurs; counted in the tasks first."""
+    """In how many documents each term of the corpus occurs, and in how many in small letters; counted
+    in the tasks first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
+        small: Counter[str] = Counter()
         for batch in batches:
             for value in batch.column("text"):
                 words = set((value.as_py() or b"").decode("utf-8", "replace").translate(BLANKS).split(" "))
-                counts.update({term_of(word) for word in words})
+                terms = {term_of(word) for word in words}
+                counts.update(terms)
+                small.update(terms & words)
                 if len(counts) > MAX_COUNTED:
-                    yield flush(counts)
-        yield flush(counts)
+                    yield flush(counts, small)
+        yield flush(counts, small)
 
-    def flush(counts: Counter[str]) -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
-                                           names=["term", "n"])
+    def flush(counts: Counter[str], small: Counter[str]) -> pa.RecordBatch:
+        batch = pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64()),
+                                            pa.array([small[term] for term in counts], pa.int64())], names=["term", "n", "small"])
         counts.clear()
+        small.clear()
         return batch
 
-    return (docs.select(as_bytes()).mapInArrow(count, "term string, n long")
-            .groupBy("term").agg(F.sum("n").alias("term_docs")))
+    return (docs.select(as_bytes()).mapInArrow(count, "term string, n long, small long")
+            .groupBy("term").agg(F.sum("n").alias("term_docs"), F.sum("small").alias("small_docs")))
 
 
 BLANKS = {code: " " for code in range(0x09, 0x0E)}
@@ -187,14 +205,18 @@ def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     entities = near.groupBy("entity").agg(F.count_distinct("row_key").alias("entity_docs"))
     pairs = (near.groupBy("entity", "term").agg(F.count_distinct("row_key").alias("both"),
                                                 F.count_distinct("context").alias("contexts"),
-                                                F.max("named").alias("named")))
+                                                F.max("name").alias("name")))
     # One entity for each document, so that near copies of a passage count as one.
     anywhere = (near.groupBy("term", "row_key").agg(F.min("entity").alias("entity"))
                 .groupBy("term").agg(F.count("*").alias("near_docs"), F.count_distinct("entity").alias("entities")))
     total = F.lit(float(max(2, found.count())))
     information = F.log(total / F.col("entity_docs"))
     mutual = F.log(F.col("both") * total / (F.col("entity_docs") * F.greatest("term_docs", "both")))
-    weight = (F.when((F.col("contexts") >= MIN_CONTEXTS) | F.col("named"), 1.0)
+    # Written as a name, and hardly ever without the entity, however large the corpus.
+    rarely_else = (F.col("small_docs") * 2 <= F.col("term_docs")) & (F.col("both") * 2 >= F.col("term_docs"))
+    name = (F.col("name") == IN_ADDRESS) | rarely_else & (
+        (F.col("name") == INITIAL) | (F.col("name") == CAPITAL) & (F.col("both") >= MIN_MEETINGS))
+    weight = (F.when((F.col("contexts") >= MIN_CONTEXTS) | name, 1.0)
               .when(F.col("entities") >= MIN_ENTITIES, F.col("near_docs") / F.greatest("term_docs", "near_docs"))
               .otherwise(0.0))
     return (pairs.join(entities, "entity").join(anywhere, "term").join(document_frequencies(docs), "term")
@@ -288,10 +310,8 @@ def written(spans: Column, kind: Column | None = None) -> Column:
                                                                      s["start"].cast("string"), s["end"].cast("string"))))
 
 
-def redact(text, base, terms):
+def redact(text: str, base: list[dict], terms: list[dict]) -> str:
     """Personal data becomes its kind in brackets; revealing words are generalised or removed."""
-    if base is None:
-        return text
     cuts = [(s["start"], s["end"], f"[{s['kind'].upper()}]") for s in base]
     cuts += [(t["start"], t["end"], "" if t["disclosure"] >= REMOVE_FROM else "[TERM]") for t in terms]
     parts, done = [], 0
@@ -302,6 +322,13 @@ def redact(text, base, terms):
     return "".join(parts) + text[done:]
 
 
+@F.arrow_udf(StringType())
+def redact_texts(texts: pa.Array, base: pa.Array, terms: pa.Array) -> pa.Array:
+    """Texts with nothing found (null) stay as they are."""
+    return pa.array([redact(text.as_py(), spans.as_py(), words.as_py()) if spans.is_valid and text.is_valid else text.as_py()
+                     for text, spans, words in zip(texts, base, terms)], pa.string())
+
+
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and the words that reveal it replaced in ``text``.
 
@@ -311,10 +338,14 @@ def sanitise(docs: DataFrame) -> DataFrame:
     found = stored(find_disclosures(docs).where((F.size("base") > 0) | (F.size("terms") > 0))
                    .dropDuplicates(["row_key"]).drop("doc_id"))
     bits = marks(found.select("row_key"))
-    suspect = F.udf(lambda key: is_marked(key, bits), "boolean")(row_key())
-    clean = F.udf(redact, "string")
+
+    def marked(keys: pa.Array) -> pa.Array:
+        place = keys.to_numpy(zero_copy_only=False) % MARKS
+        return pa.array((np.frombuffer(bits, np.uint8)[place >> 3] >> (place & 7) & 1).astype(bool))
+
+    suspect = F.arrow_udf(marked, BooleanType())(row_key())
     joined = (docs.where(suspect).select(row_key().alias("row_key"), F.struct("*").alias("doc"))
-              .join(found, "row_key", "left").withColumn("clean_text", clean("doc.text", "base", "terms")))
+              .join(found, "row_key", "left").withColumn("clean_text", redact_texts("doc.text", "base", "terms")))
     columns = {name: F.col("doc").getField(name) for name in docs.columns} | {"text": F.col("clean_text")}
     if "n_chars" in columns:
         columns["n_chars"] = (F.when(F.col("base").isNull(), columns["n_chars"]).otherwise(F.char_length("clean_text"))

@@ -86,6 +86,17 @@ def test_names_beside_rare_entities(spark):
         300: ["Grumbold"], 301: ["zimmerlin"], 302: ["quibbley"], 303: ["quibbley"], 304: ["Vantongeren"], 305: ["Vantongeren"]}
 
 
+def test_ordinary_words_beside_an_address_stay(spark):
+    # Invented addresses. A capital at the start of a sentence, and German nouns, are no names.
+    rows = [(i, "please write or call the office about this and that", "x", 1) for i in range(200)]
+    rows += [(300, "please call the office. Unusually z@mail.example is about this", "x", 1),
+             (301, "Seldom write r.s@mail.example please", "x", 1), (302, "this is seldom", "x", 1),
+             (303, "und der Garten k.l@mail.example ist this", "x", 1), (304, "und der Garten", "x", 1),
+             (305, "der Geranientopf m.n@mail.example and that", "x", 1),
+             (306, "write Kartoffel k.x@mail.example about", "x", 1), (307, "eine Kartoffel", "x", 1), (308, "Kartoffel this", "x", 1)]
+    assert revealed(spark.createDataFrame(rows, SCHEMA)) == {}
+
+
 def test_revealing_words_are_replaced_in_every_text(spark):
     # An invented person, named beside their address, far from it and in a text without it.
     filler = "please write or call the office about this and that " * 40
