@@ -15,8 +15,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from pitwall.llm.tables import WORD_PATTERN, stored
 
@@ -190,6 +192,12 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b" ".join(b" ".join(words[start:end]) for start, end in joined)
 
 
+@F.arrow_udf(BinaryType())
+def cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array([cut_words(text.as_py(), [(span["from_word"], span["n_words"]) for span in found.as_py()])
+                     for text, found in zip(texts, spans)], pa.binary())
+
+
 def mixed_documents(docs: DataFrame, weights: Callable[[int], list[float]]) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``.
 
@@ -197,16 +205,14 @@ def mixed_documents(docs: DataFrame, weights: Callable[[int], list[float]]) -> D
     words; ``n_chars``, if present, is their length. Documents of which nothing
     is taken, and those without a word, have no row.
     """
-    names = docs.columns
     key = F.xxhash64(*[F.col(f"`{name}`") for name in ("doc_id", "source", "text")])
-    keyed = docs.withColumn("row_key", key)
-    _, mixed = mix(keyed.select("doc_id", "source", "text", "row_key"), weights)
+    keyed = docs.select(F.struct("*").alias("doc"), key.alias("row_key"))
+    _, mixed = mix(keyed.select("doc.doc_id", "doc.source", "doc.text", "row_key"), weights)
     spans = (mixed.groupBy("row_key", "pass").agg(F.collect_list(F.struct("from_word", "n_words")).alias("spans"))
-             .groupBy("row_key").agg(F.collect_list(F.struct("pass", "spans")).alias("passes")))
-    cut = F.udf(lambda text, found: cut_words(bytes(text), [tuple(s) for s in found]), "binary")
-    taken = (keyed.dropDuplicates(["row_key"]).join(spans, "row_key")
-             .withColumn("passes", F.explode("passes"))
-             .withColumn("text", cut(F.col("text").cast("binary"), F.col("passes.spans")).cast("string")))
-    if "n_chars" in names:
-        taken = taken.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return taken.select(*[F.col(f"`{name}`") for name in names])
+             .groupBy("row_key").agg(F.collect_list("spans").alias("passes")))
+    taken = (keyed.dropDuplicates(["row_key"]).join(spans, "row_key").select("doc", F.explode("passes").alias("spans"))
+             .select("doc", cut_texts(F.col("doc.text").cast("binary"), "spans").cast("string").alias("text")))
+    columns = {name: F.col("doc").getField(name) for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return taken.select(*[column.alias(name) for name, column in columns.items()])
