@@ -5,7 +5,10 @@ can share a deep node of the suffix tree travel. A suffix is filed under the
 smallest-hashed run of eight words within its first twenty, its prefix key:
 suffixes with the same twenty words have the same key, and neighbouring
 suffixes mostly share theirs and travel as one segment of text. Keys that occur
-once are dropped first. Groups of keys that fit in memory make a subtree each;
+once are dropped first. A key that very many suffixes share, as those around a
+common line do, gets a longer prefix: all twenty words. Such suffixes are filed
+one by one and need no search, so their groups need no memory, whatever their
+size. Groups of other keys that fit in memory make a subtree each;
 its nodes at a depth of twenty words are told apart by names that double in
 length from word to word pair and on. Every leaf of such a node but the first
 in the corpus starts a repeat, and overlapping ones add up to maximal repeats.
@@ -18,18 +21,21 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.tables import as_bytes, split_words
+from pitwall.llm.tables import as_bytes, split_words, stored
 
 WINDOW = 20
 KEY_WORDS = 8
 GROUP_WORDS = 4_000_000
+HEAVY_RUNS = 50_000  # a key with more runs than this is filed by whole windows
 FACTOR = 0x9E3779B97F4A7C15
 NO_ID = (1 << 63) - 1  # rows without an id come last
 
@@ -132,18 +138,46 @@ SEGMENT_FIELDS = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("row_key"
 SEGMENTS = "key long, doc long, row_key long, start long, words binary, end long"
 
 
-def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def joined_runs(owner: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each run of neighbouring windows, given in order of owner and place."""
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = (np.diff(at) != 1) | (np.diff(owner) != 0)
+    return np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+
+
+def cut_windows(windows: list[tuple[np.ndarray, ...]]) -> list[tuple]:
+    """Rows for windows of heavy keys (name, doc, row_key, start), filed by name and without words. Only the
+    first of equal windows in a batch is looked up further, the others are repeats as they stand."""
+    name, doc, row_key, start = map(np.concatenate, zip(*windows))
+    order = np.lexsort((row_key, start, doc, name))
+    new = np.append(True, name[order][1:] != name[order][:-1])
+    leader = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    repeat = np.zeros(len(order), bool)
+    repeat[order] = (doc[order] != doc[leader]) | (start[order] != start[leader])
+    rows = [(key, d, row, at, b"", at + WINDOW) for key, d, row, at in zip(*(c[~repeat].tolist() for c in (name, doc, row_key, start)))]
+    known = np.flatnonzero(repeat)
+    known = known[np.lexsort((start[known], row_key[known]))]
+    first, last = joined_runs(row_key[known], start[known])
+    return rows + [(0, d, row, at, None, end + WINDOW) for d, row, at, end in zip(
+        *(c.tolist() for c in (doc[known[first]], row_key[known[first]], start[known[first]], start[known[last]])))]
+
+
+def cut_segments(batches: Iterator[pa.RecordBatch], heavy: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The text of every run of a repeated key. Copies within the batch have no words but an ``end``:
-    they are repeats as they stand."""
+    they are repeats as they stand. Runs of ``heavy`` keys are cut into windows."""
     for batch in batches:
         segments: dict[bytes, tuple] = {}
-        rows = []
+        rows, windows = [], []
         for doc, row_key, text, live in zip(*(batch.column(name) for name in ("doc", "row_key", "text", "live"))):
             codes = word_codes(split_words(text.as_py()))
             keys, doc, row_key = prefix_keys(codes), doc.as_py(), row_key.as_py()
             starts = run_starts(keys)
             ends = np.append(starts[1:], len(keys)) + WINDOW - 1
             chosen = np.isin(keys[starts], live.values.to_numpy())
+            if len(heavy) and (split := chosen & np.isin(keys[starts], heavy)).any():
+                chosen &= ~split
+                at = np.flatnonzero(np.repeat(split, np.diff(np.append(starts, len(keys)))))
+                windows.append((names(mixed(codes), WINDOW)[at].view(np.int64), np.full(len(at), doc), np.full(len(at), row_key), at))
             for start, end in zip(starts[chosen].tolist(), ends[chosen].tolist()):
                 words, this = codes[start:end].tobytes(), (doc, start, row_key, int(keys[start]), end)
                 first = segments.setdefault(words, this)
@@ -153,6 +187,7 @@ def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if this[:2] != segments[words][:2]:
                         rows.append((this[3], this[0], this[2], this[1], None, this[4]))
         rows += [(key, doc, row_key, start, words, end) for words, (doc, start, row_key, key, end) in segments.items()]
+        rows += cut_windows(windows) if windows else []
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 6, SEGMENT_FIELDS)],
                                          schema=SEGMENT_FIELDS)
 
@@ -182,13 +217,31 @@ def search_subtree(table: pa.Table) -> pa.RecordBatch:
                                        pa.array(at[chosen[ends]] + WINDOW)], names=["row_key", "start", "end"])
 
 
+def later_windows(batch: pa.RecordBatch, leader: tuple | None) -> tuple[pa.RecordBatch, tuple]:
+    """Windows that equal an earlier one, and the first window (name, doc, start) of the last name.
+
+    Windows arrive in order of name, document and place; ``leader`` comes from the batch before.
+    """
+    name, doc, start = (np.append(first, batch.column(column).to_numpy()) for column, first in zip(
+        ("key", "doc", "start"), leader or (batch.column("key")[0].as_py(), batch.column("doc")[0].as_py(), batch.column("start")[0].as_py())))
+    new = np.append(True, name[1:] != name[:-1])
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    repeat = (doc != doc[first]) | (start != start[first])
+    return batch.filter(pa.array(repeat[1:])).select(["row_key", "start", "end"]), tuple(c[first[-1]] for c in (name, doc, start))
+
+
 def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats of all segments; keys arrive in order and are taken in groups of bounded size."""
-    waiting, size = [], 0
+    waiting, size, leader = [], 0, None
     for batch in batches:
         copies = batch.filter(batch.column("words").is_null())
         yield copies.select(["row_key", "start", "end"])
-        batch = batch.filter(batch.column("words").is_valid())
+        length = pc.binary_length(batch.column("words"))
+        windows = batch.filter(pc.equal(length, 0))
+        if windows.num_rows:
+            repeats, leader = later_windows(windows, leader)
+            yield repeats
+        batch = batch.filter(pc.greater(length, 0))
         if not batch.num_rows:
             continue
         waiting.append(batch)
@@ -217,6 +270,21 @@ def kept_words(text: bytes | None, runs: list[dict] | None) -> tuple[int, int, b
     return len(words), int((~kept).sum()), b" ".join([word for word, keep in zip(words, kept.tolist()) if keep])
 
 
+def filed_suffixes(keyed: DataFrame) -> DataFrame:
+    """The suffixes that may repeat, under their prefix keys, as ``cut_segments`` makes them of ``row_key, doc_id, text``."""
+    runs = keyed.select("row_key", "text").mapInArrow(find_keys, "row_key long, key long, state byte")
+    # Runs known to repeat and not needed by others may go anywhere.
+    route = F.when(F.col("state") == 3, F.xxhash64("row_key", "key")).otherwise(F.col("key"))
+    repeated = stored(runs.repartition(route).sortWithinPartitions("key", F.desc("state"))
+                      .mapInArrow(keep_repeated, "row_key long, key long"))
+    # One key at most for every HEAVY_RUNS runs of the corpus.
+    heavy = np.array([row[0] for row in repeated.groupBy("key").count().where(F.col("count") > HEAVY_RUNS).collect()], np.int64)
+    live = repeated.groupBy("row_key").agg(F.collect_set("key").alias("live"))
+    return (keyed.join(live.hint("shuffle_hash"), "row_key")
+            .select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "row_key", "text", "live")
+            .mapInArrow(partial(cut_segments, heavy=heavy), SEGMENTS))
+
+
 def remove_repeats(docs: DataFrame, digest: bool = False) -> DataFrame:
     """Every row of ``docs`` without the words of windows of twenty that start earlier.
 
@@ -228,17 +296,9 @@ def remove_repeats(docs: DataFrame, digest: bool = False) -> DataFrame:
     Rows that share an id count as one document, so repeated rows all stay.
     """
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), as_bytes())
-    runs = keyed.select("row_key", "text").mapInArrow(find_keys, "row_key long, key long, state byte")
-    # Runs known to repeat and not needed by others may go anywhere.
-    route = F.when(F.col("state") == 3, F.xxhash64("row_key", "key")).otherwise(F.col("key"))
-    live = (runs.repartition(route).sortWithinPartitions("key", F.desc("state"))
-            .mapInArrow(keep_repeated, "row_key long, key long")
-            .groupBy("row_key").agg(F.collect_set("key").alias("live")))
-    segments = (keyed.join(live.hint("shuffle_hash"), "row_key")
-                .select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "row_key", "text", "live")
-                .mapInArrow(cut_segments, SEGMENTS))
+    segments = filed_suffixes(keyed)
     route = F.when(F.col("words").isNull(), F.xxhash64("row_key", "start")).otherwise(F.col("key"))
-    repeats = (segments.repartition(route).sortWithinPartitions("key")
+    repeats = (segments.repartition(route).sortWithinPartitions("key", "doc", "start")
                .mapInArrow(find_repeats, "row_key long, start long, end long")
                .groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
 

@@ -6,6 +6,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pitwall.llm import repeats
 from pitwall.llm.jobs import repeated_passages
@@ -47,12 +48,28 @@ def test_matches_plain_search(spark, monkeypatch):
     texts = made_up(300)
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()], SCHEMA).repartition(5)
     expected = plain_removal(texts)
-    for size in (4_000_000, 500):
-        monkeypatch.setattr(repeats, "GROUP_WORDS", size)
+    for runs in (50_000, 3):
+        monkeypatch.setattr(repeats, "HEAVY_RUNS", runs)
         found = {r.doc_id: tuple(r)[1:] for r in remove_repeats(docs).collect()}
         assert found == expected
 
 
+def test_a_line_in_every_document_fills_no_group(spark, monkeypatch):
+    rng = random.Random(4)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    line, passage = words(12), words(33)
+    texts = {i: " ".join([*words(25), *line, *words(25)]) for i in range(400)}
+    texts |= {1000 + i: " ".join([*words(30), *passage[i % 5:], *line, *words(i % 3), *line]) for i in range(200)} | {2000: texts[7], None: texts[8]}
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()] + [(9, texts[9], "x", 1)], SCHEMA).repartition(7)
+    keyed = docs.selectExpr("doc_id", "xxhash64(doc_id, text) as row_key", "cast(text as binary) as text")
+    largest = lambda: repeats.filed_suffixes(keyed).groupBy("key").agg(F.sum(F.octet_length("words") / 8).alias("n")).agg(F.max("n")).first()[0]
+    assert largest() > 5_000
+    monkeypatch.setattr(repeats, "HEAVY_RUNS", 50)
+    assert largest() < 50 * 60
+    found = remove_repeats(docs).collect()
+    assert len(found) == len(texts) + 1 and {r.doc_id: tuple(r)[1:] for r in found} == plain_removal(texts)
+
+
 def test_repeated_rows_stay(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(5, text, "", 1), (5, text, "", 1), (6, text, "", 1)], SCHEMA)
