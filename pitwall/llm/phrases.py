@@ -41,8 +41,9 @@ TILE_BITS = 9
 CELLS = 1 << 2 * TILE_BITS
 ID_BITS = 21  # three numbers fit into one of 63 bits
 ID_MASK = (1 << ID_BITS) - 1
-MAX_WORDS = 1 << 19
-BUFFER = 3_000_000
+MAX_WORDS = 1 << 18  # words that a task remembers
+READ_WORDS = 300_000  # words worked on at once
+BUFFER = 2_000_000  # pairs added up at once
 PARTS = 64
 
 
@@ -114,7 +115,7 @@ def read_numbers(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> I
             words = split_pieces(text.as_py() or b"")
             parts += [np.fromiter(map(vocabulary.language(lang).__getitem__, words), np.int64, len(words)), parts[0]]
             size += len(words)
-            if size > BUFFER or vocabulary.full():
+            if size > READ_WORDS or vocabulary.full():
                 yield np.concatenate(parts)
                 parts, size = parts[:1], 0
         yield np.concatenate(parts)

@@ -56,7 +56,7 @@ def test_equals_plain_counting(spark):
 @pytest.mark.parametrize("length", [2, 3])
 def test_tiles_and_full_vocabularies_lose_nothing(monkeypatch, length):
     """One task with few ranks, small tiles and buffers, and a vocabulary that overflows."""
-    for name, value in {"BUFFER": 500, "MAX_WORDS": 30, "TILE_BITS": 2, "CELLS": 16, "RANKS": 16}.items():
+    for name, value in {"BUFFER": 500, "READ_WORDS": 200, "MAX_WORDS": 30, "TILE_BITS": 2, "CELLS": 16, "RANKS": 16}.items():
         monkeypatch.setattr(phrases, name, value)
     docs = [(text, lang or "und") for text, lang in made_up_texts()]
     batches = [pa.record_batch({"lang": [lang for _, lang in part], "text": [(text or "").encode() for text, _ in part]})
