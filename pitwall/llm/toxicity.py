@@ -50,6 +50,11 @@ def padded(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.cumsum([0] + [len(document) + PADDING for document in documents[:-1]])
 
 
+def last_windows(starts: np.ndarray, n_rows: int) -> np.ndarray:
+    """Behind the last position of each document from which no filter reaches into the next one."""
+    return np.append(starts[1:], n_rows) - (PADDING - 1)
+
+
 @dataclass
 class Classifier:
     hashes: np.ndarray  # known hashes in order
@@ -85,7 +90,8 @@ class Classifier:
             yield found
 
     def scores(self, vectors: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        strongest = np.hstack([np.maximum.reduceat(found, starts) for found in self.responses(vectors)])
+        bounds = np.column_stack([starts, last_windows(starts, len(vectors))]).ravel()
+        strongest = np.hstack([np.maximum.reduceat(found, bounds)[::2] for found in self.responses(vectors)])
         logits = np.maximum(strongest, 0) @ self.output[:-1] + self.output[-1]
         return 1 / (1 + np.exp(-np.clip(logits.astype(np.float64), -40, 40)))
 
@@ -114,7 +120,7 @@ def train(documents: list[np.ndarray], toxic: np.ndarray, seed: int = 5, steps:
         chosen = np.concatenate([rng.choice(kind, n) for kind, n in zip(kinds, (batch - batch // 4, batch // 4))])
         vectors, starts = padded([model.embeddings[documents[k]].sum(1) for k in chosen])
         parts, _ = padded([documents[k] for k in chosen])
-        ends = np.append(starts[1:], len(vectors))
+        ends = last_windows(starts, len(vectors))
         found = list(model.responses(vectors))
         best = [np.array([r[s:e].argmax(0) + s for s, e in zip(starts, ends)]) for r in found]
         strongest = np.hstack([np.take_along_axis(r, b, 0) for r, b in zip(found, best)])
@@ -128,7 +134,7 @@ def train(documents: list[np.ndarray], toxic: np.ndarray, seed: int = 5, steps:
             by_offset = model.filters[k].reshape(DIMENSIONS, width, FILTERS)
             gradient = np.zeros_like(by_offset)
             for offset in range(width):
-                where = np.minimum(best[k] + offset, len(vectors) - 1)
+                where = best[k] + offset
                 gradient[:, offset] = np.einsum("nfd,nf->df", vectors[where], part)
                 change = np.einsum("df,nf->nfd", by_offset[:, offset], part)
                 inside = part != 0
@@ -216,7 +222,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, thresho
     of each kind at most; every text is scored whole. ``predicted`` is 1 from
     ``threshold`` on, ``flagged`` from the language's own ``lang_threshold`` on.
     Null and empty texts get the score of a text without known words, and so
-    does everything (score 0) if there are no labels of both kinds.
+    does everything (score 0) if there are no labels of both kinds. Repeated
+    rows each get a row with the same score. Rows without ``doc_id`` are scored
+    too; no label belongs to them.
     """
     usable = (labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .where(~held_out).withColumn("deal", F.xxhash64("doc_id", F.lit("fit"))))

@@ -53,6 +53,32 @@ def test_each_source_comes_near_its_target(spark, monkeypatch):
         assert abs(sum(r.taken for r in found) - found[0].target) <= 3 * mixing.BLOCK_WORDS
 
 
+def plain_mix(rows: list[tuple]) -> list[tuple]:
+    """Words taken of each document, by laying out every word and walking through all slots."""
+    names = sorted({row[2] for row in rows}, key=lambda name: (name is None, name or ""))
+    by_source = {name: sorted(((-1 if row[0] is None else row[0], len((row[1] or "").split())) for row in rows if row[2] == name))
+                 for name in names}
+    sizes = [sum(size for _, size in by_source[name]) for name in names]
+    targets, found = target_words(sizes, WEIGHTS(len(names))), []
+    for rank, (name, total, target) in enumerate(zip(names, sizes, targets)):
+        owner = [k for k, (_, size) in enumerate(by_source[name]) for _ in range(size)]
+        taken, blocks = [0] * len(by_source[name]), -(-total // mixing.BLOCK_WORDS)
+        for slot in range(min(3 * blocks, round(target * blocks / total)) if total else 0):
+            turn, at = divmod(slot, blocks)
+            block = int(permute(np.array([at]), blocks, (7 * 3 + turn) * len(names) + rank)[0])
+            for k in owner[block * mixing.BLOCK_WORDS:(block + 1) * mixing.BLOCK_WORDS]:
+                taken[k] += 1
+        found += [(doc_id, name, size, total, n) for (doc_id, size), n in zip(by_source[name], taken)]
+    return sorted(found, key=str)
+
+
+def test_words_taken_equal_a_walk_through_all_slots(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 100)
+    rows, docs = documents(spark)
+    found = [(-1 if r.doc_id is None else r.doc_id, r.source, r.size, r.source_size, r.taken) for r in mixed_sizes(docs, WEIGHTS).collect()]
+    assert sorted(found, key=str) == plain_mix(rows)
+
+
 def test_mixed_texts_hold_the_words_taken(spark):
     rows, docs = documents(spark)
     sizes = mixed_sizes(docs, WEIGHTS).collect()

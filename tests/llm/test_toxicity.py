@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pitwall.llm.jobs import toxicity_scores
-from pitwall.llm.toxicity import best_threshold, score_toxicity
+from pitwall.llm.toxicity import (DIMENSIONS, FILTERS, LETTERS, WIDTHS, Scorer, best_threshold, hashed_parts, score_toxicity,
+                                  train)
 
 SCHEMA = "doc_id long, text string, lang string, score string, toxic int"
 
@@ -50,6 +51,33 @@ def test_held_out_labels_change_nothing(spark):
     assert both[0] == both[1]
 
 
+def plain_score(model, text: bytes) -> float:
+    """One text alone: every filter at every word and once past the end, its strongest response, the logistic layer."""
+    known = {int(h): row for h, row in zip(model.hashes, model.embeddings[1:].astype(float))}
+    words = [sum((known.get(int(h), np.zeros(DIMENSIONS)) for h in parts), np.zeros(DIMENSIONS))
+             for parts in hashed_parts(text.translate(LETTERS).split())]
+    words += [np.zeros(DIMENSIONS)] * 3
+    logit, output = float(model.output[-1]), iter(model.output[:-1])
+    for width, filters, biases in zip(WIDTHS, model.filters, model.biases):
+        for k in range(FILTERS):
+            weights = [filters[:, offset * FILTERS + k] for offset in range(width)]
+            strongest = max(biases[k] + sum(words[at + offset] @ weights[offset] for offset in range(width))
+                            for at in range(len(words) - 2))
+            logit += max(0.0, strongest) * next(output)
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_scores_equal_a_plain_convolution_over_each_text_alone():
+    rows, toxic = made_up(200)
+    texts = [row[1].encode() for row in rows]
+    model = train([hashed_parts(text.translate(LETTERS).split()) for text in texts], np.array([toxic[i] for i in range(200)], np.float32),
+                  steps=60)
+    texts = [b"", b"zork", b"a", *texts[:40], b"", None, b"vrum zork", b"zorkling"]
+    found = Scorer(model).scores(texts)
+    assert np.allclose(found, [plain_score(model, text or b"") for text in texts], atol=1e-4)
+    assert np.allclose(found, [Scorer(model).scores([text])[0] for text in texts], atol=1e-5)
+
+
 def test_accuracy_on_the_landed_labels(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(os.path.join(root, "labels.parquet"))

@@ -1,7 +1,11 @@
 from __future__ import annotations
 
+import os
+import random
+import re
+
 from pitwall.llm.jobs import URL_RULES
-from pitwall.llm.url_filter import judge_urls
+from pitwall.llm.url_filter import SOFT_TERMS, STRICT_TERMS, judge_urls
 
 SCHEMA = "page_id long, url string, host string"
 
@@ -42,5 +46,31 @@ def test_vocabulary_tells_unwanted_addresses_from_clean_ones(spark):
     assert [v[3] for v in verdicts(spark, unwanted + clean)] == ["block"] * len(unwanted) + ["allow"] * len(clean)
 
 
+def plain_verdict(url: str | None) -> tuple:
+    """Every rule and every form of every term tried by itself."""
+    lower = lambda text: re.sub("[A-Z]", lambda m: m[0].lower(), text)
+    scheme, host, path = re.fullmatch(r"(?s)(.*?://)?([^/?#]*)([^?#]*).*", url or "").groups()
+    host, path = (lower(host), path) if scheme else ("", "")
+    fitting = [(len(rule.host + rule.path), rule.host + rule.path, rule.verdict) for rule in URL_RULES
+               if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    if fitting:
+        return host, path, *max(fitting)[1:]
+    stands = lambda form: re.search(rf"(?<![^\W\d_]){re.escape(form)}(?![^\W\d_])", lower(url or ""))
+    strict, soft = (sum(any(map(stands, term.split())) for term in terms) for terms in (STRICT_TERMS, SOFT_TERMS))
+    return host, path, None, "block" if strict or soft > 1 else "allow"
+
+
+def test_verdicts_equal_trying_every_rule_and_term(spark, data_dir):
+    # Made-up addresses, put together from terms, hosts of rules and odd parts.
+    draw = random.Random(5)
+    parts = [form for term in (*STRICT_TERMS, *SOFT_TERMS) for form in term.split()]
+    parts += ["net", "example.net", "example.com", "org", "/en/", "/de/", "/fr/", "?", "#", "ä", "Q", "7", "://", "a", ""]
+    urls = ["".join(draw.choice(["http://", "", "HTTPS://x."]) if k == 0 else draw.choice(parts) + draw.choice([".", "/", "-", "", "_"])
+                    for k in range(draw.randint(1, 6))) for _ in range(1500)]
+    landed = spark.read.parquet(os.path.join(data_dir, "sf0.01", "pages.parquet")).select("url").collect()
+    urls += [row.url for row in landed] + [None, "", "\n://\n"]
+    assert verdicts(spark, urls) == [plain_verdict(url) for url in urls]
+
+
 def test_no_urls(spark):
     assert verdicts(spark, []) == []
