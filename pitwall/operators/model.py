@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -96,14 +96,19 @@ def fit_position_model(training: DataFrame, schema: FeatureSchema,
 
 def fit_forest(train: DataFrame, settings: ForestSettings) -> PipelineModel:
     """Fit a forest of ``end_position`` on the ``features`` arrays of all given rows."""
-    require_rows(train)
-    train = (train.repartition(fit_partitions(train.count(), settings), "event_id", "driver_id")
-             .sortWithinPartitions("event_id", "driver_id"))
     forest = RandomForestRegressor(
         featuresCol="_vector", labelCol=LABEL, predictionCol="prediction",
         numTrees=settings.num_trees, seed=settings.seed, featureSubsetStrategy="all",
         maxDepth=settings.max_depth, maxBins=settings.max_bins)
-    return Pipeline(stages=[forest]).fit(with_vector(train))
+    return fit_in_order(train, forest, settings)
+
+
+def fit_in_order(train: DataFrame, estimator: Estimator, settings: ForestSettings) -> PipelineModel:
+    """Fit an estimator on rows dealt out and sorted by key, so that the input's partitioning changes nothing."""
+    require_rows(train)
+    train = (train.repartition(fit_partitions(train.count(), settings), "event_id", "driver_id")
+             .sortWithinPartitions("event_id", "driver_id"))
+    return Pipeline(stages=[estimator]).fit(with_vector(train))
 
 
 def score_holdout(model: PositionModel, training: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -149,7 +154,7 @@ def holdout_race_ranking(scored: DataFrame) -> DataFrame:
 
 
 def save_model(model: PositionModel, path: str) -> None:
-    """Save the pipeline, the fitted feature schema and the feature importances as the newest model under ``path``.
+    """Save the pipeline, the fitted feature schema and, for trees, the feature importances as the newest model under ``path``.
 
     Each save is a new version folder; the newest logged save is the one
     that loads, and nothing earlier is deleted.
@@ -160,7 +165,8 @@ def save_model(model: PositionModel, path: str) -> None:
     model.pipeline.write().save(os.path.join(folder, "pipeline"))
     (spark.createDataFrame([(model.schema.to_json(),)], "feature_schema string")
      .coalesce(1).write.json(os.path.join(folder, "feature_schema")))
-    feature_importance(spark, model).coalesce(1).write.json(os.path.join(folder, "feature_importance"))
+    if hasattr(model.pipeline.stages[-1], "featureImportances"):
+        feature_importance(spark, model).coalesce(1).write.json(os.path.join(folder, "feature_importance"))
     versions.log_version(spark, path, version)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import entry_lists as el
 from pitwall.operators import model as m
+from pitwall.operators import model_choice
 from pitwall.operators.features import FeatureSchema
 from pitwall.plans import reports
 from pitwall.plans.race_data import RaceData
@@ -169,6 +170,16 @@ def backtest_races(spark: SparkSession, root: str, settings: m.ForestSettings |
     return scored.drop("qualifying_position")
 
 
+def compare_models(spark: SparkSession, root: str, model_path: str | None = None,
+                   settings: m.ForestSettings | None = None) -> DataFrame:
+    """Judge several kinds of model on races they were not fitted on; fit the best on all rows and save it."""
+    shared_root(spark)
+    data = RaceData(spark, root)
+    report, best = model_choice.compare_models(data.training_frame().checkpoint(), data.feature_schema, settings)
+    m.save_model(best, model_path or new_work_dir(spark, "chosen-model"))
+    return report
+
+
 def missing_input_guard(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Check the two inputs training and scoring need, with the message each failure gives.
 

@@ -18,8 +18,9 @@ from pitwall.operators import identities, manual, race_clock, ratings
 from pitwall.operators import reports as rep
 from pitwall.operators import season
 from pitwall.operators import stints as st
-from pitwall.operators import tyre_sets
+from pitwall.operators import strategy, title_race, tyre_sets
 from pitwall.plans.race_data import RaceData
+from pitwall.session import shared_root
 from pitwall.sources.tables import RaceTables
 
 # Calendar and laps
@@ -275,6 +276,11 @@ def stint_survival(spark: SparkSession, root: str) -> DataFrame:
     return tyre_sets.stint_survival(data.session_laps(), data.calendar)
 
 
+def fastest_strategy(spark: SparkSession, root: str) -> DataFrame:
+    data = RaceData(spark, root)
+    return strategy.fastest_strategy(data.session_laps(), data.calendar)
+
+
 # Drivers
 
 
@@ -317,6 +323,15 @@ def grid_positions(spark: SparkSession, root: str, default_drivers: Sequence[int
     return el.grid_positions(latest_entry_lists(spark, root, default_drivers))
 
 
+def season_forecast(spark: SparkSession, root: str, default_drivers: Sequence[int] = (), seed: int = 42,
+                    points: Sequence[int] = season.POINTS) -> DataFrame:
+    """Expected points and title chances over the coming races of each championship."""
+    shared_root(spark)
+    standings = championship_standings(spark, root, points).checkpoint()
+    return title_race.season_forecast(grid_positions(spark, root, default_drivers), RaceTables(spark, root).calendar,
+                                      driver_ratings(spark, root), standings, seed, points)
+
+
 def entry_list_issues(spark: SparkSession, root: str) -> DataFrame:
     t = RaceTables(spark, root)
     return el.entry_list_issues(t.entry_lists, t.drivers)
