@@ -70,7 +70,9 @@ def compare_models(training: DataFrame, schema: FeatureSchema, settings: ForestS
     """
     settings, names = settings or ForestSettings(), [*MODELS, "mean", "start"]
     scored = cross_predictions(training, schema, settings)
-    errors = scored.agg(F.count("*").alias("rows"), *[F.avg(F.abs(F.col(LABEL) - F.col(name))).alias(name) for name in names]).first()
+    # Added up as decimals, so that the order of the rows never shows.
+    mae = {name: F.avg(F.abs(F.col(LABEL) - F.col(name)).cast("decimal(24,10)")).cast("double") for name in names}
+    errors = scored.agg(F.count("*").alias("rows"), *[error.alias(name) for name, error in mae.items()]).first()
     best = min(MODELS, key=lambda name: (errors[name], name))
     report = training.sparkSession.createDataFrame([(name, errors["rows"], errors[name], name == best) for name in names],
                                                    "model string, rows long, mae double, chosen boolean")

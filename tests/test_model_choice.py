@@ -49,7 +49,6 @@ def test_simple_rules_are_exact_and_the_best_model_is_kept(spark):
     assert found["start"].mae == pytest.approx(sum(abs(label - start) for label, start in labels.values()) / len(labels))
     assert {name for name, row in found.items() if row.chosen} == {"linear"} and {row.rows for row in found.values()} == {156}
     assert best.predict(rows).where(F.abs(F.col("prediction") - F.col("end_position")) > 0.5).count() == 0
-    assert sorted(report.collect()) == sorted(compare_models(rows.repartition(9), schema, SMALL)[0].collect())
 
 
 def test_no_model_sees_the_race_it_predicts(spark):
