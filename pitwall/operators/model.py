@@ -9,6 +9,7 @@ trained columns exactly.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -24,6 +25,7 @@ from pitwall.sources import versions
 from pitwall.operators.features import (DRIVER_CODE_FEATURE, LABEL, NUMERIC_FEATURES, OTHER_DRIVER,
                                         FeatureSchema)
 
+ROW_KEY = ("event_id", "driver_id")
 SPLIT_SEED = 42
 TEST_PERCENT = 20
 
@@ -94,20 +96,20 @@ def fit_position_model(training: DataFrame, schema: FeatureSchema,
     return PositionModel(fit_forest(train, settings), schema)
 
 
-def fit_forest(train: DataFrame, settings: ForestSettings) -> PipelineModel:
+def fit_forest(train: DataFrame, settings: ForestSettings, key: Sequence[str] = ROW_KEY) -> PipelineModel:
     """Fit a forest of ``end_position`` on the ``features`` arrays of all given rows."""
     forest = RandomForestRegressor(
         featuresCol="_vector", labelCol=LABEL, predictionCol="prediction",
         numTrees=settings.num_trees, seed=settings.seed, featureSubsetStrategy="all",
         maxDepth=settings.max_depth, maxBins=settings.max_bins)
-    return fit_in_order(train, forest, settings)
+    return fit_in_order(train, forest, settings, key)
 
 
-def fit_in_order(train: DataFrame, estimator: Estimator, settings: ForestSettings) -> PipelineModel:
+def fit_in_order(train: DataFrame, estimator: Estimator, settings: ForestSettings,
+                 key: Sequence[str] = ROW_KEY) -> PipelineModel:
     """Fit an estimator on rows dealt out and sorted by key, so that the input's partitioning changes nothing."""
     require_rows(train)
-    train = (train.repartition(fit_partitions(train.count(), settings), "event_id", "driver_id")
-             .sortWithinPartitions("event_id", "driver_id"))
+    train = train.repartition(fit_partitions(train.count(), settings), *key).sortWithinPartitions(*key)
     return Pipeline(stages=[estimator]).fit(with_vector(train))
 
 
@@ -287,18 +289,27 @@ def backtest(known: DataFrame, settings: ForestSettings | None = None) -> DataFr
     """
     rows = known.withColumns({"features": F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in KNOWN_BEFORE]),
                               LABEL: F.col("finish")})
+    scored = predict_seasons(rows, settings or ForestSettings())
+    order = Window.partitionBy("event_id").orderBy("prediction", F.asc_nulls_last("qualifying_position"), "driver_id")
+    return scored.select("event_id", "driver_id", "year", "finish", F.col("prediction").alias("predicted_finish"),
+                         F.row_number().over(order).alias("predicted_rank"), "qualifying_position")
+
+
+def predict_seasons(rows: DataFrame, settings: ForestSettings, key: Sequence[str] = ROW_KEY) -> DataFrame:
+    """``rows`` with the ``prediction`` of a forest fitted on the labelled rows of earlier seasons.
+
+    Seasons without an earlier labelled row are left out. ``key`` identifies a row.
+    """
+    labelled = F.col(LABEL).isNotNull()
     years = sorted(r[0] for r in rows.select("year").distinct().collect())
-    first = rows.where("finish is not null").agg(F.min("year")).first()[0]
+    first = rows.where(labelled).agg(F.min("year")).first()[0]
     parts = []
     for year in years:
         if first is None or year <= first:
             continue
-        forest = fit_forest(rows.where((F.col("year") < year) & F.col("finish").isNotNull()), settings or ForestSettings())
+        forest = fit_forest(rows.where((F.col("year") < year) & labelled), settings, key)
         parts.append(forest.transform(with_vector(rows.where(F.col("year") == year))))
-    scored = reduce(DataFrame.unionByName, parts) if parts else rows.limit(0).withColumn("prediction", F.lit(0.0))
-    order = Window.partitionBy("event_id").orderBy("prediction", F.asc_nulls_last("qualifying_position"), "driver_id")
-    return scored.select("event_id", "driver_id", "year", "finish", F.col("prediction").alias("predicted_finish"),
-                         F.row_number().over(order).alias("predicted_rank"), "qualifying_position")
+    return reduce(DataFrame.unionByName, parts) if parts else rows.limit(0).withColumn("prediction", F.lit(0.0))
 
 
 def backtest_errors(scored: DataFrame) -> DataFrame:

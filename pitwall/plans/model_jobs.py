@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import entry_lists as el
 from pitwall.operators import model as m
-from pitwall.operators import model_choice
+from pitwall.operators import live_forecast, model_choice
 from pitwall.operators.features import FeatureSchema
 from pitwall.plans import reports
 from pitwall.plans.race_data import RaceData
@@ -170,6 +170,21 @@ def backtest_races(spark: SparkSession, root: str, settings: m.ForestSettings |
     return scored.drop("qualifying_position")
 
 
+def in_race_forecast(spark: SparkSession, root: str, settings: m.ForestSettings | None = None) -> DataFrame:
+    """The finishing order as it could have been predicted after each lap of every race.
+
+    Errors by season and quarter of the race are logged beside those of the running order.
+    """
+    data, path = RaceData(spark, root), os.path.join(new_work_dir(spark, "in-race-forecast"), "laps")
+    rows = live_forecast.forecast_rows(data.clean_laps, data.calendar, reports.pre_race_features(spark, root))
+    rows.write.partitionBy("year").parquet(path)  # so that each fit reads its own seasons only
+    forecast = live_forecast.in_race_forecast(spark.read.schema(rows.schema).parquet(path), settings).checkpoint()
+    for row in live_forecast.forecast_errors(forecast).orderBy("year", "quarter").collect():
+        log.info("season %d, quarter %d of the race: error %s, running order %s", row["year"], row["quarter"], row["mae"],
+                 row["running_order_mae"])
+    return forecast.drop("year", "running_place")
+
+
 def compare_models(spark: SparkSession, root: str, model_path: str | None = None,
                    settings: m.ForestSettings | None = None) -> DataFrame:
     """Judge several kinds of model on races they were not fitted on; fit the best on all rows and save it."""
