@@ -78,16 +78,17 @@ def ingest_stints(spark: SparkSession, root: str, store_path: str | None = None)
 
 def resume_ingest(spark: SparkSession, root: str, store_path: str) -> DataFrame:
     """Restart an ingest that stopped part way: uncommitted races are written whole;
-    committed races are left as they are. ``races_written`` lists what was redone.
-    Returns the store read back."""
+    committed races are left as they are. ``races_written`` lists what was redone;
+    when nothing was, no file is written. Returns the store read back."""
     report = ingest(spark, root, store_path)
-    versions.write_version(report.written, os.path.join(store_path, WRITTEN))
+    if not report.written.isEmpty():
+        versions.write_version(report.written, os.path.join(store_path, WRITTEN))
     log.info("races written: %d, stints: %d", *report.written.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first())
     return report.store.read()
 
 
 def races_written(spark: SparkSession, store_path: str) -> DataFrame:
-    """``event_id, rows`` of the races that the latest resumed ingest wrote."""
+    """``event_id, rows`` of the races written by the latest resumed ingest that had any to write."""
     return versions.read_current(spark, os.path.join(store_path, WRITTEN))
 
 
