@@ -168,3 +168,16 @@ def test_backtest_learns_from_earlier_seasons_only(spark):
     changed = [r[:3] + (99.0,) + r[4:] if r[2] == 2021 else r for r in rows]
     again = m.backtest(spark.createDataFrame(changed, schema), settings).collect()
     assert {(r.event_id, r.driver_id, r.predicted_finish) for r in again} == {(r.event_id, r.driver_id, r.predicted_finish) for r in found}
+
+
+def test_latest_standings_are_the_last_of_all_standings(spark):
+    # Driver 3 misses the last race of 2023; driver 2 has no known place in one; series T has one race.
+    calendar = spark.createDataFrame([(e, series, year, ts(year, month, 1)) for e, series, year, month in
+                                      ((1, "S", 2023, 3), (2, "S", 2023, 3), (3, "S", 2024, 3), (4, "T", 2023, 5))],
+                                     "event_id long, series string, year int, event_date timestamp")
+    results = spark.createDataFrame([(1, 1, 1.0), (1, 2, None), (1, 3, 2.0), (2, 1, 12.0), (2, 2, 1.0), (3, 3, 1.0), (4, 1, 4.0), (4, 2, None)],
+                                    "event_id long, driver_id long, end_position double")
+    every = season.championship_standings(results, calendar)
+    latest = season.championship_standings(results, calendar, latest_only=True)
+    assert latest.dtypes == every.dtypes
+    assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, every.where("event_id != 1").collect())) != []
