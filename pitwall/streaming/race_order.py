@@ -23,7 +23,7 @@ from pitwall.functions.columns import nan_to_null
 from pitwall.operators.laps import entered_race_drivers, race_session_laps
 from pitwall.operators.race_clock import race_order
 from pitwall.session import new_work_dir, shared_root
-from pitwall.sources.stint_store import VersionedStore
+from pitwall.sources.stint_store import GroupedStore
 from pitwall.sources.tables import RaceTables, stream_table
 
 STATE = "laps array<int>, recorded array<long>, times array<long>, closed boolean"
@@ -85,7 +85,7 @@ def live_race_order(spark: SparkSession, root: str, work_dir: str | None = None,
     """
     shared_root(spark)
     work = work_dir or new_work_dir(spark, "live-race-order")
-    tables, store = RaceTables(spark, root), VersionedStore(spark, os.path.join(work, "order"), RACE_ORDER)
+    tables, store = RaceTables(spark, root), GroupedStore(spark, os.path.join(work, "order"), RACE_ORDER)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         moved = batch.checkpoint()
