nearest_vectors: find candidates in a block by one matrix product

Symptom: The search for nearest vectors took 2228 CPU seconds per GB of vectors, and its CPU time grew with the input to the power 1.36.
Evidence: 1658 of those seconds were Python in the tasks that search blocks. A profile showed most of it in copying the vectors of eight leaves at a time for every query, although only a few of them can be among the nearest.
Fix: One matrix product for 16 queries shows which vectors can be among the nearest and how many leaves a query reaches at least. Only those few vectors are copied and compared exactly. The same leaves count as before, so neighbours, products and ties stay the same.
Effect: at 0.6 GB of input CPU 357 -> 232 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 2 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 8388 -> 2172 s, shuffle 6.04 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 217 -> 49 s, peak JVM execution memory of a task 307 -> 307 MB; with hot keys, at 0.6 GB of input CPU 240 -> 216 s, shuffle 0.18 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -30,6 +30,8 @@ from pitwall.llm.tables import stored
 PROJECTED = 8
 LEAF = 64
 STEP_LEAVES = 8
+QUERIES_AT_ONCE = 16
+ROUGH_ERROR = 1e-9  # more than rounding can change a product, as a share of the longest vector's square
 BLOCK_ROWS = 8_192
 SAMPLE_ROWS = 100_000  # vectors that the upper levels of the tree are fitted on
 FOUND = "query_id long, vec_id long, score double"
@@ -63,10 +65,17 @@ class KdTree:
         self.low = np.array([points[leaf].min(0) for leaf in leaves])
         self.high = np.array([points[leaf].max(0) for leaf in leaves])
 
-    def leaf_distances(self, point: np.ndarray) -> np.ndarray:
-        """The least squared distance from ``point`` to the box of each leaf."""
-        outside = np.maximum(np.maximum(self.low - point, point - self.high), 0)
-        return (outside ** 2).sum(1)
+    def leaf_distances(self, points: np.ndarray) -> np.ndarray:
+        """The least squared distance from each of ``points`` to the box of each leaf."""
+        points = points[:, None]
+        outside = np.maximum(np.maximum(self.low - points, points - self.high), 0)
+        return (outside ** 2).sum(2)
+
+    def rows(self, leaves: np.ndarray) -> np.ndarray:
+        """Where the points of some leaves are in ``order``."""
+        chosen = np.zeros(len(self.low), bool)
+        chosen[leaves] = True
+        return np.flatnonzero(np.repeat(chosen, np.diff(self.ends)))
 
 
 class Regions:
@@ -117,32 +126,47 @@ def project(vectors: np.ndarray, longest: float, seed: int) -> np.ndarray:
     return np.column_stack([vectors, rest]) @ projection(vectors.shape[1], seed)
 
 
+def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Products that are equal for equal vectors, as einsum adds up every row alike."""
+    return np.einsum("ij,j->i", vectors, query)
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray,
                  k: int, longest: float, bound: float, seed: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, the ids and inner products of its ``k`` nearest vectors of one block. Products below
-    the query's floor, its last neighbour elsewhere, need not be found."""
+    the query's floor, its last neighbour elsewhere, need not be found.
+
+    One matrix product for several queries says which vectors can be among the nearest; only those are
+    compared exactly. It also shows how many leaves a query reaches at least, which are then taken at once.
+    """
     tree = KdTree(project(vectors, longest, seed))
     ids, vectors = ids[tree.order], vectors[tree.order]
+    projected = queries @ projection(vectors.shape[1], seed)[:-1]
+    error = ROUGH_ERROR * longest ** 2
     found = []
-    for query_id, query, floor, projected in zip(query_ids, queries, floors, queries @ projection(vectors.shape[1], seed)[:-1]):
-        distances = tree.leaf_distances(projected)
-        leaves = np.argsort(distances)
-        best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-        for at in range(0, len(leaves), STEP_LEAVES):
-            last = max(floor, best[-1]) if len(best) == k else floor
-            if distances[leaves[at]] > bound * (longest ** 2 + query @ query - 2 * last):
-                break
-            rows = np.concatenate([np.arange(tree.ends[leaf], tree.ends[leaf + 1]) for leaf in leaves[at:at + STEP_LEAVES]])
-            rows = rows[ids[rows] != query_id]
-            # einsum adds up every row alike, so equal vectors get equal products.
-            best_ids = np.concatenate([best_ids, ids[rows]])
-            best = np.concatenate([best, np.einsum("ij,j->i", vectors[rows], query)])
-            if len(best) > k:
-                near = best >= np.partition(best, len(best) - k)[len(best) - k]
-                best_ids, best = best_ids[near], best[near]
-            order = np.lexsort((best_ids, -best))[:k]
-            best_ids, best = best_ids[order], best[order]
-        found.append((query_id, best_ids, best))
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        part = slice(start, start + QUERIES_AT_ONCE)
+        rough, distances = queries[part] @ vectors.T, tree.leaf_distances(projected[part])
+        most = np.partition(rough, -k)[:, -k] + error if len(ids) >= k else floors[part]
+        for query_id, query, floor, products, highest, distance, leaves in zip(
+                query_ids[part], queries[part], floors[part], rough, most, distances, np.argsort(distances)):
+            def reach(last: float) -> float:
+                return bound * (longest ** 2 + query @ query - 2 * max(floor, last))
+
+            best_ids, best = np.zeros(0, np.int64), np.zeros(0)
+            steps = np.searchsorted(distance[leaves[::STEP_LEAVES]], reach(highest), side="right")
+            at, end = 0, STEP_LEAVES * max(steps, 1)
+            while at < len(leaves) and distance[leaves[at]] <= reach(best[-1] if len(best) == k else floor):
+                rows = tree.rows(leaves[at:end])
+                rows = rows[ids[rows] != query_id]
+                if len(rows) > k:
+                    rows = rows[products[rows] >= np.partition(products[rows], -k)[-k] - 2 * error]
+                best_ids = np.concatenate([best_ids, ids[rows]])
+                best = np.concatenate([best, inner_products(vectors[rows], query)])
+                order = np.lexsort((best_ids, -best))[:k]
+                best_ids, best = best_ids[order], best[order]
+                at, end = end, end + STEP_LEAVES
+            found.append((query_id, best_ids, best))
     return found
 
 

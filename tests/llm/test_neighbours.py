@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm import neighbours
@@ -45,6 +46,49 @@ def test_odd_vectors_and_ties(spark, monkeypatch):
     assert all(np.isclose(a[1], b[1]) for q in found for a, b in zip(found[q], expected[q]))
 
 
+def leaf_by_leaf(ids, vectors, query_ids, queries, floors, k, longest, bound, seed):
+    """What a search finds that compares whole leaves, eight at a time, and stops as soon as it may."""
+    tree = neighbours.KdTree(neighbours.project(vectors, longest, seed))
+    points = queries @ neighbours.projection(vectors.shape[1], seed)[:-1]
+    for query_id, query, floor, distances in zip(query_ids, queries, floors, tree.leaf_distances(points)):
+        leaves, best = np.argsort(distances), []
+        for at in range(0, len(leaves), 8):
+            last = max(floor, -best[-1][0]) if len(best) == k else floor
+            if distances[leaves[at]] > bound * (longest ** 2 + query @ query - 2 * last):
+                break
+            rows = np.concatenate([tree.order[tree.ends[leaf]:tree.ends[leaf + 1]] for leaf in leaves[at:at + 8]])
+            scores = np.einsum("ij,j->i", vectors[rows], query)
+            best = sorted(best + [(-s, i) for s, i in zip(scores.tolist(), ids[rows].tolist()) if i != query_id])[:k]
+        yield query_id, [i for _, i in best], [-s for s, _ in best]
+
+
+def vectors_of(kind, rng):
+    if kind == "clustered":
+        return rng.normal(size=(20, 9))[rng.integers(0, 20, 3000)] + 0.05 * rng.normal(size=(3000, 9))
+    if kind == "equal products":
+        return rng.integers(-1, 2, (3000, 4)) + 0.0
+    return rng.normal(size=(15 if kind == "few" else 3000, 9))
+
+
+@pytest.mark.parametrize("kind", ["even", "clustered", "equal products", "few"])
+def test_block_search_finds_what_whole_leaves_hold_and_compares_few_vectors(monkeypatch, kind):
+    rng, compared = np.random.default_rng(5), []
+    vectors = vectors_of(kind, rng)
+    ids = rng.permutation(len(vectors)) // 2  # every id twice
+    longest = np.sqrt((vectors ** 2).sum(1).max())
+    exact = neighbours.inner_products
+    monkeypatch.setattr(neighbours, "inner_products", lambda rows, query: compared.append(len(rows)) or exact(rows, query))
+    asked = slice(0, 50)
+    floors = np.full(len(ids[asked]), -longest ** 2)
+    for _ in range(2):
+        task = (ids, vectors, ids[asked], vectors[asked], floors, 20, longest, chi_square_bound(0.97), 11)
+        found = [(q, i.tolist(), s.tolist()) for q, i, s in neighbours.search_block(*task)]
+        assert found == list(leaf_by_leaf(*task))
+        floors = np.array([scores[-1] for _, _, scores in found])
+    if kind == "even":
+        assert sum(compared) < 100 * 2 * len(floors)
+
+
 def test_recall_on_the_landed_vectors(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     table = spark.read.parquet(os.path.join(root, "embeddings.parquet")).toPandas()
