@@ -10,7 +10,8 @@ from test_streaming import land_in_parts
 
 from pitwall.plans.sql_equivalents import LIVE_RACE_ORDER
 from pitwall.sources import stint_store
-from pitwall.streaming.race_order import live_race_order
+from pitwall.sources.tables import stream_table
+from pitwall.streaming.race_order import current_crossings, live_race_order
 
 
 def test_restarts_late_and_repeated_rows_change_nothing(spark, data_dir, scratch, monkeypatch):
@@ -46,3 +47,17 @@ def test_order_follows_the_laps_until_a_driver_is_closed(spark, scratch):
     assert first == [(1, 2, 2, 200, 0, 20), (2, 1, 2, 180, 0, 0)]
     assert after(lap(1, 1.0, 50, 9, event=2, month=6)) == first  # race 1 is closed by now
     assert after(lap(1, 3.0, 100, 10, month=6)) == first
+
+
+def test_a_lap_that_arrived_at_an_unknown_time_counts_without_its_time(spark, scratch):
+    calendar = [(1, "S", 2024, 1, "Race", "conventional", "Track", ts(2024, 5, 1), "feed")]
+    laps = [lap(1, 1.0, 100, 1), lap(1, 2.0, 120, 2), lap(1, 2.0, 900, 3)[:-1] + (None,), lap(1, 3.0, 900, 3)[:-1] + (None,)]
+    root = write_tables(spark, os.path.join(scratch, "tables"), calendar=calendar, entrants=[(1, "R", 1, "1", "AAA", "Team")], laps=laps)
+    assert [tuple(row) for row in live_race_order(spark, root).collect()] == [(1, 1, 1, 3, 320, 0, 0)]
+
+
+def test_each_driver_brings_one_column_besides_the_keys(spark, data_dir):
+    laps = stream_table(spark, os.path.join(data_dir, "sf0.001"), "laps", None)
+    for days, columns in ((None, ["event_id", "driver_id", "version"]), (20, ["event_id", "driver_id", "version", "recorded_at"])):
+        rows = current_crossings(laps, days)._jdf.queryExecution().analyzed().children().head()
+        assert [rows.output().apply(i).name() for i in range(rows.output().size())] == columns
