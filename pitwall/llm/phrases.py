phrase_collocations: leave out longer phrases that cannot be listed

Symptom: From 0.10 to 0.51 GB of documents, CPU seconds grew with the power 1.10 of the input and shuffled data with 1.14.
Evidence: Counts of three-word phrases grew fastest: 2.4 million shuffled rows on the smaller table and 22.6 million on the larger one (41 and 426 MB). More documents make more pairs frequent enough to begin a longer phrase, but hardly any of these can reach the list.
Fix: Pairs are scored first. The score of the pair at twice the wanted rank says which pairs can be part of a listed phrase, and only those begin longer ones. If a language then has too few phrases above that score, all its longer phrases are counted, so the list is always the same as before.
Effect: at 0.6 GB of input CPU 950 -> 1128 s, shuffle 2.23 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 23 -> 30 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 10924 -> 8519 s, shuffle 21.67 -> 13.52 GB, spill 16.14 -> 8.90 GB, read 18.07 -> 18.07 GB, longest task 98 -> 96 s, peak JVM execution memory of a task 884 -> 884 MB; with hot keys, at 0.6 GB of input CPU 505 -> 501 s, shuffle 0.58 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -7,7 +7,8 @@ anything up; pairs of thinly filled tiles and of rarer words are sorted and
 counted as coordinates. Frequent pairs are ranked anew like words and paired
 with the word that follows them, which counts phrases of three words. A phrase
 can only be frequent if its parts are, so all others are left out early: rarer
-words before pairs are counted, rarer pairs before longer phrases are.
+words before pairs are counted, rarer pairs before longer phrases are. Pairs
+whose words mostly occur apart cannot be part of a listed longer phrase either.
 
 Each task adds up what it sees before anything is shuffled.
 """
@@ -45,6 +46,7 @@ MAX_WORDS = 1 << 18  # words that a task remembers
 READ_WORDS = 300_000  # words worked on at once
 BUFFER = 2_000_000  # pairs added up at once
 PARTS = 64
+RESERVE = 2  # pairs ranked for each phrase wanted, as some belong to longer phrases
 
 
 def split_pieces(text: bytes) -> list[bytes]:
@@ -298,6 +300,40 @@ def cut_scores(phrases: DataFrame, counts: DataFrame) -> DataFrame:
             .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
 
 
+def best_phrases(scored: DataFrame, top: int) -> DataFrame:
+    """The ``top`` phrases of each language with their rank: by score, then by count, then by bytes."""
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    # The best of each part first, so that a large language is not sorted in one task.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    return (scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order)))
+            .where(F.col("rank") <= top)
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+            .where(F.col("rank") <= top))
+
+
+def close_pairs(scored_pairs: DataFrame, floors: DataFrame) -> DataFrame:
+    """Pairs within phrases of three words that matter where only scores from ``floors`` (lang, floor) on count.
+
+    Such a phrase a b c scores that much itself, or it makes up ``DROP_SHARE`` of a pair that does. It occurs at most
+    as often as a b and b c. So each of these pairs makes up at least that share of the floor of one of its words.
+    """
+    enough = F.col("a") * (100 * SCORE_SCALE) >= F.col("floor") * DROP_SHARE * F.least("l", "r")
+    return (scored_pairs.join(floors, "lang", "left").where(F.coalesce(enough, F.lit(True)))
+            .select("lang", "phrase", F.col("a").alias("count")))
+
+
+def rank_phrases(texts: DataFrame, words: DataFrame, pairs: DataFrame, scored_pairs: DataFrame, floors: DataFrame, top: int,
+                 min_count: int) -> DataFrame:
+    """The best phrases of two and three words; those that score less than the floor of their language may be wrong."""
+    triples = stored(count_longer(texts, words, close_pairs(scored_pairs, floors)).where(F.col("count") >= min_count))
+    within = (triples.select("lang", F.col("count").alias("longer"), F.explode(F.array(
+        F.substring_index("phrase", " ", 2), F.substring_index("phrase", " ", -2))).alias("phrase"))
+        .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
+    kept = (scored_pairs.join(within, ["lang", "phrase"], "left")
+            .where(F.coalesce(F.col("longer") * 100 < F.col("a") * DROP_SHARE, F.lit(True))).select(*scored_pairs.columns))
+    return stored(best_phrases(kept.unionAll(cut_scores(triples, words.unionAll(pairs))), top))
+
+
 def mine_phrases(docs: DataFrame, top: int = 2000, min_count: int = MIN_COUNT) -> DataFrame:
     """The ``top`` phrases of two and three words of each language.
 
@@ -313,19 +349,14 @@ def mine_phrases(docs: DataFrame, top: int = 2000, min_count: int = MIN_COUNT) -
     all_words = stored(count_words(texts).where((F.col("count") >= min_count) | F.col("phrase").isNull()))
     words = all_words.where("phrase is not null")
     pairs = stored(count_longer(texts, words).where(F.col("count") >= min_count))
-    triples = stored(count_longer(texts, words, pairs).where(F.col("count") >= min_count))
-    within = (triples.select("lang", F.col("count").alias("longer"), F.explode(F.array(
-        F.substring_index("phrase", " ", 2), F.substring_index("phrase", " ", -2))).alias("phrase"))
-        .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
-    kept = (pairs.join(within, ["lang", "phrase"], "left")
-            .where(F.coalesce(F.col("longer") * 100 < F.col("count") * DROP_SHARE, F.lit(True))).select(*pairs.columns))
-    scored = cut_scores(kept.unionAll(triples), words.unionAll(pairs))
-    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
-    # The best of each part first, so that a large language is not sorted in one task.
-    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
-    best = (scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order)))
-            .where(F.col("rank") <= top)
-            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
-            .where(F.col("rank") <= top))
+    scored_pairs = stored(cut_scores(pairs, words))
+    # Most phrases of three words score far too little to be listed. They are left out by the score of a pair some way
+    # down the list. Where too many pairs above it belong to longer phrases, all are counted.
+    reserve = RESERVE * top
+    floors = stored(best_phrases(scored_pairs, reserve).where(F.col("rank") == reserve).select("lang", F.col("score").alias("floor")))
+    best = rank_phrases(texts, words, pairs, scored_pairs, floors, top, min_count)
+    full = floors.join(best.where(F.col("rank") == top), "lang").where("score >= floor").select("lang", "floor")
+    if full.count() < floors.count():
+        best = rank_phrases(texts, words, pairs, scored_pairs, full, top, min_count)
     total = all_words.where("phrase is null").select("lang", F.col("count").alias("n"))
     return best.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -47,10 +47,34 @@ def made_up_texts() -> list[tuple]:
         (None, "en"), ("", None), ("... !", "fr"), ("new york city hall. " * 400, "en")]
 
 
-def test_equals_plain_counting(spark):
-    docs = made_up_texts()
+def mined(spark, docs: list[tuple], top: int, monkeypatch) -> tuple[list[tuple], list[int]]:
+    """The phrases found, and how many pairs each count of longer phrases began with."""
+    began, count = [], phrases.count_longer
+    monkeypatch.setattr(phrases, "count_longer", lambda texts, words, pairs=None: (
+        pairs is not None and began.append(pairs.count())) or count(texts, words, pairs))
     table = spark.createDataFrame([(*doc, 1) for doc in docs], "text string, lang string, count int").repartition(3)
-    assert sorted(map(tuple, phrases.mine_phrases(table, top=40).collect())) == plain_phrases(docs, 40)
+    return sorted(map(tuple, phrases.mine_phrases(table, top=top).collect())), began
+
+
+@pytest.mark.parametrize("top", [5, 40])
+def test_equals_plain_counting(spark, monkeypatch, top):
+    docs = made_up_texts()
+    assert mined(spark, docs, top, monkeypatch)[0] == plain_phrases(docs, top)
+
+
+def test_pairs_of_words_that_mostly_occur_apart_begin_no_longer_phrase(spark, monkeypatch):
+    docs = [("new york city. " * 20 + "san juan bay. " * 20 + "on the way. " * 10 + "on. the. way. " * 200, "en")]
+    found, began = mined(spark, docs, 2, monkeypatch)
+    assert found == plain_phrases(docs, 2)
+    assert began == [4]  # of six pairs
+
+
+def test_all_longer_phrases_count_where_the_best_pairs_belong_to_some(spark, monkeypatch):
+    """Both best pairs are parts of phrases with a low score, so a phrase of loosely bound words comes first."""
+    docs = [("x y z. " * 10 + "u v w. " * 10 + "z. w. " * 990 + "k l m. " * 40 + "k. l. m. " * 60, "en")]
+    found, began = mined(spark, docs, 1, monkeypatch)
+    assert found == plain_phrases(docs, 1) and found[0][2] == "k l m"
+    assert len(began) == 2 and began[0] < began[1] == 6
 
 
 @pytest.mark.parametrize("length", [2, 3])
